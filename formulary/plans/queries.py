@@ -261,11 +261,11 @@ def approx_distinct_banks(spark: SparkSession, root: str) -> DataFrame:
     return _evaluation(spark, root).approx_distinct_banks()
 
 
-def evaluate_catalog_values(spark: SparkSession, root: str) -> DataFrame:
+def evaluate_catalog_on_date(spark: SparkSession, root: str) -> DataFrame:
     """Value and status of every latest aggregate on the reporting date."""
     return _evaluation(spark, root).catalog_values()
 
 
-def evaluate_catalog_values_all_dates(spark: SparkSession, root: str) -> DataFrame:
+def evaluate_catalog_all_dates(spark: SparkSession, root: str) -> DataFrame:
     """Value and status of every latest aggregate on every reporting date."""
     return _evaluation(spark, root, dates=None).catalog_values()
