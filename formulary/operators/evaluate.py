@@ -29,6 +29,8 @@ from formulary.operators.common import sized_broadcast
 from formulary.operators.matching import (
     bank_group_lists,
     box_keys,
+    envelope_cells,
+    envelope_masks,
     keyed_envelope_pairs,
     open_envelope_pairs,
     select_boxes,
@@ -69,7 +71,24 @@ class CatalogEvaluation:
 
     def _materialise(self, df: DataFrame) -> DataFrame:
         shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        df.persist()
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist()
+
+    CATALOG_FRAMES = ("status", "ok_tokens", "factors", "occurrences", "box_keys", "bank_groups",
+                      "envelope_aggregates", "envelopes", "envelope_split")
+
+    def for_dates(self, dates: list[dt.date] | None, positions: DataFrame | None = None) -> "CatalogEvaluation":
+        """The same catalog evaluated on other dates (or facts), reusing the
+        materialised catalog-side frames."""
+        other = CatalogEvaluation(self.catalog, self.mapping, self.members,
+                                  self.positions if positions is None else positions, dates)
+        for name in self.CATALOG_FRAMES:
+            if name in self.__dict__:
+                other.__dict__[name] = self.__dict__[name]
+        return other
 
     @cached_property
     def status(self) -> DataFrame:
@@ -85,7 +104,7 @@ class CatalogEvaluation:
 
     @cached_property
     def factors(self) -> DataFrame:
-        return self._materialise(factor_tokens(self.ok_tokens))
+        return factor_tokens(self.ok_tokens)
 
     @cached_property
     def occurrences(self) -> DataFrame:
@@ -101,7 +120,7 @@ class CatalogEvaluation:
 
     @cached_property
     def bank_groups(self) -> DataFrame:
-        return self._materialise(bank_group_lists(self.members))
+        return bank_group_lists(self.members)
 
     # -- fact side ----------------------------------------------------------
 
@@ -226,24 +245,30 @@ class CatalogEvaluation:
     @cached_property
     def envelopes(self) -> DataFrame:
         resolved = resolve_status_boxes(self.envelope_aggregates, self.mapping)
-        return self._materialise(
-            envelopes_of(resolved).join(self.envelope_aggregates.select("aggregate_name", "bank_groups"), "aggregate_name")
+        return envelopes_of(resolved).join(
+            self.envelope_aggregates.select("aggregate_name", "bank_groups"), "aggregate_name"
         )
 
     @cached_property
     def envelope_split(self) -> tuple[DataFrame, DataFrame]:
+        """Envelopes with their mask, split into keyed rows and open ones."""
         with_key, open_env = split_envelopes(self.envelopes, self.mapping)
-        return self._materialise(with_key), self._materialise(open_env)
+        masks = envelope_masks(self.envelopes).select("aggregate_name", "_emask")
+        return (self._materialise(with_key.join(masks, "aggregate_name")),
+                self._materialise(open_env.join(masks, "aggregate_name")))
 
     @cached_property
     def envelope_sums(self) -> DataFrame:
-        """Envelope sum per summation aggregate and date (only where facts match)."""
+        """Envelope sum per summation aggregate and date (only where facts match).
+
+        Cells are first totalled on each envelope's mask (see
+        :func:`envelope_cells`); the totals are then paired with envelopes of
+        the same mask through the key dimension and the residual check.
+        """
         with_key, open_env = self.envelope_split
-        keyed = keyed_envelope_pairs(self.cells, with_key)
-        bank_totals = self.cells.groupBy("reporting_date", "bank", "bank_groups_of_bank").agg(
-            F.sum("cell_total").alias("cell_total")
-        )
-        opened = open_envelope_pairs(bank_totals, open_env)
+        totals = envelope_cells(self.cells, with_key.select("_emask").unionByName(open_env.select("_emask")))
+        keyed = keyed_envelope_pairs(totals, with_key, on_mask=True)
+        opened = open_envelope_pairs(totals.where(F.col("_emask") == 0), open_env.drop("_emask"))
         cols = ["aggregate_name", "reporting_date", "cell_total"]
         return (
             keyed.select(*cols).unionByName(opened.select(*cols))
@@ -361,8 +386,8 @@ class CatalogEvaluation:
         with_key, open_env = self.envelope_split
         rows = self.fact_rows
         cols = ["aggregate_name", "position_id", "position"]
-        return keyed_envelope_pairs(rows, with_key).select(*cols).unionByName(
-            open_envelope_pairs(rows, open_env).select(*cols)
+        return keyed_envelope_pairs(rows, with_key.drop("_emask")).select(*cols).unionByName(
+            open_envelope_pairs(rows, open_env.drop("_emask")).select(*cols)
         )
 
     def envelope_excess_cells(self) -> DataFrame:
@@ -396,8 +421,9 @@ class CatalogEvaluation:
             F.col("bank_group").isNull()
             | F.coalesce(F.array_contains("bank_groups_of_bank", F.col("bank_group")), F.lit(False))
         )
+        value = F.coalesce(F.col("box_value"), F.lit(0).cast(RESULT_AMOUNT))
         return j.groupBy("aggregate_name", "bank", "reporting_date").agg(
-            F.sum(_signed("term_sign", F.col("box_value"))).cast(RESULT_AMOUNT).alias("aggregate_result")
+            F.sum(_signed("term_sign", value)).cast(RESULT_AMOUNT).alias("aggregate_result")
         )
 
     def aggregate_values_by_bank_group(self) -> DataFrame:
@@ -409,8 +435,9 @@ class CatalogEvaluation:
             F.col("bank_group").isNull()
             | F.coalesce(F.array_contains("bank_groups_of_bank", F.col("bank_group")), F.lit(False))
         )
+        value = F.coalesce(F.col("box_value"), F.lit(0).cast(RESULT_AMOUNT))
         sums = j.groupBy("aggregate_name", F.col("member_group").alias("bank_group"), "reporting_date").agg(
-            F.sum(_signed("term_sign", F.col("box_value"))).alias("_r")
+            F.sum(_signed("term_sign", value)).alias("_r")
         )
         grid = (
             self._ok_add_subtract.crossJoin(sized_broadcast(pairs.select("bank_group").distinct()))

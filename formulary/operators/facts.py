@@ -2,8 +2,12 @@
 
 Positions is the one table that grows with the data.  Every job here keeps
 filters on stored columns (so they reach the Parquet scan), selects only the
-columns it needs, and removes re-delivered copies with one shuffle on
-``position_id`` — a key with no skew, since a fact has only a few copies.
+columns it needs, and removes re-delivered copies with one shuffle hashed
+on ``position_id``.  Copies are equal in every column, so after that shuffle
+puts them side by side a ``distinct`` over the projected columns keeps
+exactly one row per fact.  The id key has no skew however uneven banks or
+dates are, and copies are too rare (and too scattered) for a map-side
+pre-aggregation to pay for hashing every wide row twice.
 """
 
 from __future__ import annotations
@@ -24,9 +28,14 @@ def as_date(value: str | dt.date) -> F.Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value)))
 
 
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """One row per position_id of rows whose copies are equal in every column."""
+    return rows.repartition("position_id").distinct()
+
+
 def distinct_positions(positions: DataFrame) -> DataFrame:
     """One row per position_id; copies are equal in every column."""
-    return positions.dropDuplicates(["position_id"]).select(*POSITION_COLUMNS)
+    return drop_copies(positions.select(*POSITION_COLUMNS))
 
 
 def positions_on_date(positions: DataFrame, date: str | dt.date) -> DataFrame:
@@ -76,7 +85,7 @@ def facts(positions: DataFrame, *extra: str) -> DataFrame:
     rows.
     """
     cols = ["position_id", *CELL_KEYS, "position", *extra]
-    return positions.select(*cols).dropDuplicates(["position_id"])
+    return drop_copies(positions.select(*cols))
 
 
 def cells_of(fact_rows: DataFrame) -> DataFrame:
@@ -103,10 +112,9 @@ def position_quarantine(positions: DataFrame) -> DataFrame:
         .when(F.col("reporting_date").isNull(), F.lit("no_date"))
         .when(F.col("position").isNull(), F.lit("no_position"))
     )
-    bad = positions.where(reason.isNotNull())
-    return (
-        bad.dropDuplicates(["position_id"])
-        .select("position_id", reason.alias("reason"), "bank", "reporting_date", "position", "received_at")
+    bad = drop_copies(positions.select("position_id", "bank", "reporting_date", "position", "received_at"))
+    return bad.where(reason.isNotNull()).select(
+        "position_id", reason.alias("reason"), "bank", "reporting_date", "position", "received_at"
     )
 
 
@@ -115,14 +123,14 @@ def clean_positions(positions: DataFrame) -> DataFrame:
     usable = positions.where(
         F.col("bank").isNotNull() & F.col("reporting_date").isNotNull() & F.col("position").isNotNull()
     )
-    return usable.dropDuplicates(["position_id"]).select(*POSITION_COLUMNS)
+    return drop_copies(usable.select(*POSITION_COLUMNS))
 
 
 def late_positions(positions: DataFrame, days: int = 60) -> DataFrame:
     """Facts received after the start of the day ``days`` after their date."""
     cutoff = F.date_add("reporting_date", days).cast("timestamp")
     late = positions.where(F.col("reporting_date").isNotNull() & (F.col("received_at") > cutoff))
-    return late.dropDuplicates(["position_id"]).select(
+    return drop_copies(late.select("position_id", "bank", "reporting_date", "received_at")).select(
         "position_id", "bank", "reporting_date", "received_at",
         F.datediff(F.to_date("received_at"), F.col("reporting_date")).cast("int").alias("days_late"),
     )
@@ -135,7 +143,7 @@ def bank_date_coverage(positions: DataFrame) -> DataFrame:
     banks and the month ends), so the calendar side is broadcast and the
     reported counts are joined onto the grid.
     """
-    f = positions.select("position_id", "bank", "reporting_date", "position").dropDuplicates(["position_id"])
+    f = drop_copies(positions.select("position_id", "bank", "reporting_date", "position"))
     reported = (
         f.where(F.col("bank").isNotNull() & F.col("reporting_date").isNotNull())
         .groupBy("bank", "reporting_date")
@@ -157,7 +165,7 @@ def unknown_members(positions: DataFrame, mapping: DataFrame) -> DataFrame:
     Facts are unpivoted into (dimension, member) pairs and pre-aggregated per
     pair before the anti join against the mapping's own pairs.
     """
-    f = positions.select("position_id", *DIMENSIONS).dropDuplicates(["position_id"])
+    f = drop_copies(positions.select("position_id", *DIMENSIONS))
     stack = "stack({n}, {args}) as (dimension, member)".format(
         n=len(DIMENSIONS), args=", ".join(f"'{d}', {d}" for d in DIMENSIONS)
     )

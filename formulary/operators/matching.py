@@ -58,16 +58,22 @@ def box_keys(mapping: DataFrame) -> DataFrame:
     )
 
 
-def select_boxes(rows: DataFrame, mapping: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
+def select_boxes(rows: DataFrame, mapping: DataFrame | None = None, keys: DataFrame | None = None,
+                 masks: list[int] | None = None) -> DataFrame:
     """Pair each row of ``rows`` (facts or cells) with every box selecting it.
 
     ``rows`` must carry the 18 dimension columns.  Pass the mapping, or its
-    precomputed :func:`box_keys`.  The result has the columns of ``rows``
-    plus ``box_code``; each (row, box) pair appears once.
+    precomputed :func:`box_keys`.  ``masks`` may fix the mask list up front
+    (streaming plans take it as a literal); otherwise it is a scalar
+    subquery over the keys.  The result has the columns of ``rows`` plus
+    ``box_code``; each (row, box) pair appears once.
     """
     if keys is None:
         keys = box_keys(mapping)
-    masks = keys.select(F.array_sort(F.collect_set("_mask")).alias("m")).scalar()
+    if masks is None:
+        masks = keys.select(F.array_sort(F.collect_set("_mask")).alias("m")).scalar()
+    else:
+        masks = F.array(*[F.lit(int(m)) for m in masks]) if masks else F.array().cast("array<int>")
     bits = dims_mask()
     # The mask list is a scalar subquery, computed once and shipped with the
     # plan; it is bound to a column first since lambdas cannot hold subqueries.
@@ -158,19 +164,47 @@ def split_envelopes(envelopes: DataFrame, mapping: DataFrame) -> tuple[DataFrame
     return with_key, open_env
 
 
-def keyed_envelope_pairs(rows: DataFrame, with_key: DataFrame) -> DataFrame:
+def envelope_masks(envelopes: DataFrame) -> DataFrame:
+    """Envelopes with ``_emask``: the bit set of their constrained dimensions."""
+    return envelopes.withColumn("_emask", dims_mask())
+
+
+def envelope_cells(cells: DataFrame, env_masks: DataFrame) -> DataFrame:
+    """Cells totalled on each envelope mask they can fall in.
+
+    An envelope only looks at its constrained dimensions and at the bank's
+    groups, so cells are expanded once per envelope mask that fits inside
+    their non-NULL dimensions, blanked outside it, and summed per
+    (date, bank groups, mask, values).  Broad envelopes then meet a few
+    totals instead of every cell of a form.
+    """
+    masks = env_masks.select(F.array_sort(F.collect_set("_emask")).alias("m")).scalar()
+    x = cells.withColumn("_bits", dims_mask()).withColumn("_masks", masks)
+    x = x.withColumn("_emask", F.explode(F.filter("_masks", lambda m: m.bitwiseAND(F.col("_bits")) == m)))
+    blanked = [
+        F.when(F.col("_emask").bitwiseAND(F.lit(1 << i)) != 0, F.col(d)).alias(d) for i, d in enumerate(DIMENSIONS)
+    ]
+    x = x.select("reporting_date", "bank_groups_of_bank", "_emask", *blanked, "cell_total")
+    return x.groupBy("reporting_date", "bank_groups_of_bank", "_emask", *DIMENSIONS).agg(
+        F.sum("cell_total").alias("cell_total")
+    )
+
+
+def keyed_envelope_pairs(rows: DataFrame, with_key: DataFrame, on_mask: bool = False) -> DataFrame:
     """Rows paired with the keyed envelopes selecting them (see split_envelopes).
 
     Each row is expanded once per non-NULL dimension and equi-joined on
-    (dimension, value); a row meets each aggregate through exactly one key,
-    so no pair repeats.  The residual then checks every other constrained
-    dimension and the bank groups.
+    (dimension, value) — and on ``_emask`` for rows totalled per envelope
+    mask; a row meets each aggregate through exactly one key, so no pair
+    repeats.  The residual then checks every other constrained dimension and
+    the bank groups.
     """
     exploded = rows.select(
         "*", F.posexplode(F.array(*[F.col(d) for d in DIMENSIONS])).alias("_kdim", "_kval")
     ).where(F.col("_kval").isNotNull())
     exploded = exploded.withColumn("_kdim", F.col("_kdim").cast("int"))
-    pairs = exploded.join(sized_broadcast(with_key), ["_kdim", "_kval"])
+    keys = ["_emask", "_kdim", "_kval"] if on_mask else ["_kdim", "_kval"]
+    pairs = exploded.join(sized_broadcast(with_key), keys)
     return pairs.where(_env_residual("_env_") & _bank_ok()).select(*rows.columns, "aggregate_name")
 
 

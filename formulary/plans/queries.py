@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formulary.operators import catalog as cat
 from formulary.operators import facts as fx
 from formulary.operators import profile as pf
 from formulary.operators import resolve as rs
@@ -20,7 +21,11 @@ from formulary.operators import sqltext as st
 from formulary.operators import tokens as tk
 from formulary.operators.evaluate import CatalogEvaluation
 from formulary.operators.matching import select_boxes
+from formulary.plans import jobs
 from formulary.schema import DIMENSIONS
+from formulary.session import fresh_subdir
+from formulary.sources import query_log as ql
+from formulary.sources.inventory import schema_inventory as inventory_of
 from formulary.sources.tables import Inputs
 
 # Reporting date evaluated by the single-date queries: a month end, as all
@@ -46,8 +51,19 @@ def profile_equations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_equation_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The profile table: each aggregate's latest definition, profiled."""
-    return pf.profile_latest(Inputs(spark, root).catalog)
+    """Write and return the profile table: each aggregate's latest definition."""
+    return jobs.write_profile_table(Inputs(spark, root).catalog, fresh_subdir(spark, "profile_table"))
+
+
+def validate_equation_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Flag catalog lines with structural problems into a quarantine table."""
+    i = Inputs(spark, root)
+    return jobs.quarantine_catalog_lines(i.catalog, i.mapping, fresh_subdir(spark, "catalog_quarantine"))
+
+
+def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog file, the aggregates it adds, changes or repeats."""
+    return cat.catalog_changes(Inputs(spark, root).catalog)
 
 
 def bracket_references(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +136,18 @@ def box_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_box_mapping(spark: SparkSession, root: str) -> DataFrame:
-    return rs.validate_box_mapping(Inputs(spark, root).mapping)
+    """Flag repeated, conflicting or empty box mappings into a quarantine table."""
+    return jobs.quarantine_mapping_boxes(Inputs(spark, root).mapping, fresh_subdir(spark, "mapping_quarantine"))
+
+
+def schema_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Columns and types of the fact and mapping tables."""
+    return inventory_of(spark, root, ("positions", "box_mapping"))
+
+
+def latest_query_records(spark: SparkSession, root: str) -> DataFrame:
+    """Newest stored query per aggregate and reporting date."""
+    return ql.latest_query_records(Inputs(spark, root).query_log)
 
 
 def bank_group_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -138,6 +165,13 @@ def predicate_text(spark: SparkSession, root: str) -> DataFrame:
 
 # -- facts -------------------------------------------------------------------------
 
+def ingest_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Load positions into a clean fact table partitioned by date, with quarantine."""
+    base = fresh_subdir(spark, "ingest")
+    facts = jobs.ingest_positions(Inputs(spark, root).positions, f"{base}/facts", f"{base}/quarantine")
+    return facts.select(*fx.POSITION_COLUMNS)
+
+
 def distinct_positions(spark: SparkSession, root: str) -> DataFrame:
     return fx.distinct_positions(Inputs(spark, root).positions)
 
@@ -262,10 +296,76 @@ def approx_distinct_banks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_catalog_on_date(spark: SparkSession, root: str) -> DataFrame:
-    """Value and status of every latest aggregate on the reporting date."""
-    return _evaluation(spark, root).catalog_values()
+    """Value and status of every latest aggregate on the reporting date,
+    written to a results table partitioned by date."""
+    return jobs.evaluate_on_date(Inputs(spark, root), DEFAULT_REPORTING_DATE, fresh_subdir(spark, "results"))
 
 
 def evaluate_catalog_all_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Value and status of every latest aggregate on every reporting date."""
-    return _evaluation(spark, root, dates=None).catalog_values()
+    """Value and status of every latest aggregate on every reporting date,
+    written date batch by date batch with a record of completed dates."""
+    base = fresh_subdir(spark, "results_all_dates")
+    return jobs.evaluate_all_dates(Inputs(spark, root), f"{base}/results", f"{base}/state")
+
+
+def summation_sql_records(spark: SparkSession, root: str) -> DataFrame:
+    """Summation SQL records of every catalog name, appended to a stored-query log."""
+    return jobs.store_summation_sql(Inputs(spark, root), None, DEFAULT_REPORTING_DATE,
+                                    fresh_subdir(spark, "stored_queries"))
+
+
+def stored_sql_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Run every stored summation SQL over the facts and check it against
+    the computed envelope sums."""
+    from formulary.operators.reconcile import reconcile, run_stored_sql
+    from formulary.operators.sqltext import summation_sql_records as records_of
+
+    i = Inputs(spark, root)
+    records = records_of(i.catalog, i.mapping, i.members, None, DEFAULT_REPORTING_DATE).checkpoint(eager=True)
+    stored = run_stored_sql(spark, records, fx.distinct_positions(i.positions))
+    ev = _evaluation(spark, root)
+    computed = ev.sum_aggregates(with_groups=False).unionByName(ev.sum_aggregates(with_groups=True))
+    return reconcile(stored, computed)
+
+
+# -- streaming ---------------------------------------------------------------------
+
+def _positions_glob(root: str) -> str:
+    return f"{root.rstrip('/')}/positions.parquet*"
+
+
+def streaming_position_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Validate positions as a stream; returns the clean sink after all rows."""
+    from formulary.streaming.positions_stream import position_stream, validate_position_stream
+
+    base = fresh_subdir(spark, "stream_validation")
+    q = validate_position_stream(position_stream(spark, _positions_glob(root)), f"{base}/clean",
+                                 f"{base}/quarantine", f"{base}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/clean/batch=*").select(
+        "position_id", "bank", "reporting_date", "position", "received_at"
+    )
+
+
+def streaming_box_values(spark: SparkSession, root: str) -> DataFrame:
+    """Box values per date maintained from the position stream."""
+    from formulary.streaming.positions_stream import box_value_stream, position_stream
+
+    base = fresh_subdir(spark, "stream_box_values")
+    i = Inputs(spark, root)
+    q = box_value_stream(position_stream(spark, _positions_glob(root)), i.mapping, f"{base}/values",
+                         f"{base}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/values")
+
+
+def streaming_catalog_values(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog values per date maintained from the position stream."""
+    from formulary.streaming.positions_stream import catalog_value_stream, position_stream
+
+    base = fresh_subdir(spark, "stream_catalog_values")
+    i = Inputs(spark, root)
+    q = catalog_value_stream(position_stream(spark, _positions_glob(root)), i.catalog, i.mapping, i.members,
+                             f"{base}/facts", f"{base}/results", f"{base}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/results").select(*jobs.RESULT_COLUMNS)
