@@ -165,3 +165,66 @@ def is_supported_shape(equation: Column) -> Column:
 def sql_quote(value: Column) -> Column:
     """A SQL string literal: the value in single quotes, inner quotes doubled."""
     return F.concat(F.lit("'"), F.replace(value, F.lit("'"), F.lit("''")), F.lit("'"))
+
+
+# -- nested formulas -----------------------------------------------------------
+#
+# Equations whose groups nest or hold constants and products are read one
+# symbol at a time: a box term, a number, an operator or a single parenthesis.
+NESTED_TOKEN_PATTERN = BOX_TERM_PATTERN + r"|[0-9]+(?:\.[0-9]+)?|[-+*/()]"
+# Shape over one letter per symbol (V value, s sign, o * or /, L '(', R ')'):
+# an operand is any run of opening parentheses, each optionally signed, then a
+# signed value; operands are joined by operators after any closing ones.
+NESTED_SHAPE_PATTERN = r"^s?(?:Ls?)*V(?:R*[so]s?(?:Ls?)*V)*R*$"
+
+
+def nested_tokens(equation: Column) -> Column:
+    """Symbols of an equation with white space removed."""
+    return F.regexp_extract_all(F.regexp_replace(equation, r"\s+", ""), F.lit(NESTED_TOKEN_PATTERN), 0)
+
+
+def _nested_letter(token: Column) -> Column:
+    return (
+        F.when(token.isin("+", "-"), F.lit("s"))
+        .when(token.isin("*", "/"), F.lit("o"))
+        .when(token == "(", F.lit("L"))
+        .when(token == ")", F.lit("R"))
+        .otherwise(F.lit("V"))
+    )
+
+
+def nesting_depth(equation: Column) -> Column:
+    """Deepest parenthesis nesting of the equation (0 without parentheses)."""
+    depths = F.aggregate(
+        nested_tokens(equation),
+        F.struct(F.lit(0).alias("d"), F.lit(0).alias("m")),
+        lambda acc, t: F.struct(
+            (acc["d"] + F.when(t == "(", 1).when(t == ")", -1).otherwise(0)).alias("d"),
+            F.greatest(acc["m"], acc["d"] + F.when(t == "(", 1).otherwise(0)).alias("m"),
+        ),
+    )
+    return depths["m"].cast("int")
+
+
+def _balanced(tokens: Column) -> Column:
+    """Parentheses close in order: the running depth never drops below 0 and ends at 0."""
+    state = F.aggregate(
+        tokens,
+        F.struct(F.lit(0).alias("d"), F.lit(True).alias("ok")),
+        lambda acc, t: F.struct(
+            (acc["d"] + F.when(t == "(", 1).when(t == ")", -1).otherwise(0)).alias("d"),
+            (acc["ok"] & ((acc["d"] + F.when(t == ")", -1).otherwise(0)) >= 0)).alias("ok"),
+        ),
+    )
+    return state["ok"] & (state["d"] == 0)
+
+
+def is_nested_formula(equation: Column) -> Column:
+    """True when the equation, white space removed, is made only of numbers,
+    box terms, ``+ - * /``, signs leading an operand and balanced parentheses
+    of any depth."""
+    stripped = F.regexp_replace(equation, r"\s+", "")
+    toks = nested_tokens(equation)
+    covers = F.array_join(toks, "") == stripped
+    shape = F.array_join(F.transform(toks, _nested_letter), "").rlike(NESTED_SHAPE_PATTERN)
+    return F.coalesce(covers & shape & _balanced(toks), F.lit(False))

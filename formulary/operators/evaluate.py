@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formulary.functions import equations as eq
+from formulary.functions.arithmetic import fold_formula
 from formulary.operators import facts as fx
 from formulary.operators.common import sized_broadcast
 from formulary.operators.matching import (
@@ -339,6 +340,64 @@ class CatalogEvaluation:
             "status",
         )
 
+    def nested_group_values(self) -> DataFrame:
+        """Values of formulas whose groups nest or hold constants and products.
+
+        Covers the latest definitions that are unsupported only for their
+        groups: every box mapped, no flow tag, and the text a well-built
+        formula of numbers, box terms, ``+ - * /``, signs and parentheses of
+        any depth.  Each formula's symbols are joined to the box values of
+        every evaluated date and folded innermost group first (see
+        :func:`fold_formula`).  ``depth`` is the deepest nesting.
+        """
+        rows = self.status.where(
+            (F.col("status") == "unsupported")
+            & eq.is_nested_formula(F.col("original_equation"))
+            & (F.size("missing_boxes") == 0)
+            & ~eq.has_flow_tag(F.col("aggfunction"))
+        ).select("aggregate_name", F.col("original_equation").alias("equation"))
+        symbols = rows.select(
+            "aggregate_name", F.posexplode(eq.nested_tokens(F.col("equation"))).alias("token_index", "token")
+        )
+        is_box = F.col("token").startswith("[")
+        symbols = symbols.select(
+            "aggregate_name",
+            "token_index",
+            F.when(is_box | F.col("token").rlike("^[0-9]"), F.lit("v")).otherwise(F.col("token")).alias("symbol"),
+            F.when(~is_box & F.col("token").rlike("^[0-9]"), F.col("token").cast("double")).alias("constant"),
+            F.when(is_box, eq.term_bank_group(F.col("token"))).alias("bank_group"),
+            F.when(is_box, eq.term_box_code(F.col("token"))).alias("box_code"),
+        ).crossJoin(sized_broadcast(self.date_list))
+        v = self.term_values.select(
+            F.col("box_code").alias("_v_box"), F.col("bank_group").alias("_v_group"),
+            F.col("reporting_date").alias("_v_date"), "box_value",
+        )
+        cond = (
+            (symbols["box_code"] == v["_v_box"])
+            & symbols["bank_group"].eqNullSafe(v["_v_group"])
+            & (symbols["reporting_date"] == v["_v_date"])
+        )
+        valued = symbols.join(v, cond, "left").select(
+            "aggregate_name", "reporting_date", "token_index", "symbol",
+            F.when(F.col("box_code").isNotNull(), F.coalesce(F.col("box_value").cast("double"), F.lit(0.0)))
+            .otherwise(F.col("constant")).alias("value"),
+        )
+        folded = valued.groupBy("aggregate_name", "reporting_date").agg(
+            F.array_sort(F.collect_list(F.struct("token_index", "symbol", "value"))).alias("_s")
+        ).select(
+            "aggregate_name",
+            "reporting_date",
+            fold_formula(F.transform("_s", lambda x: F.struct(x["symbol"].alias("symbol"), x["value"].alias("value"))))
+            .alias("aggregate_result"),
+        )
+        out = self._single_date_rows(rows).join(folded, ["aggregate_name", "reporting_date"], "left")
+        return out.select(
+            "aggregate_name",
+            "reporting_date",
+            F.col("aggregate_result").cast("double").alias("aggregate_result"),
+            eq.nesting_depth(F.col("equation")).alias("depth"),
+        )
+
     def term_contributions(self) -> DataFrame:
         """Each box term of ok add/subtract aggregates with its signed value."""
         aggs = self.status.where((F.col("status") == "ok") & is_add_subtract()).select("aggregate_name")

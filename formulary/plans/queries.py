@@ -271,6 +271,11 @@ def arithmetic_aggregates(spark: SparkSession, root: str) -> DataFrame:
     return _evaluation(spark, root).arithmetic_aggregates()
 
 
+def nested_group_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values of formulas with nested groups, or groups holding constants or products."""
+    return _evaluation(spark, root).nested_group_values()
+
+
 def term_contributions(spark: SparkSession, root: str) -> DataFrame:
     return _evaluation(spark, root).term_contributions()
 

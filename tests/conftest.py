@@ -11,8 +11,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from formulary.session import build_session  # noqa: E402
-
 
 def data_root(scale: str) -> str:
     """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``)."""
@@ -21,6 +19,8 @@ def data_root(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from formulary.session import build_session
+
     session = build_session("local[8]", 8, app_name="formulary-tests", driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):

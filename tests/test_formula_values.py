@@ -175,3 +175,64 @@ def test_catalog_values_by_bank_sum_to_total(evaluation):
     # Facts with a NULL bank (id 5, in box A2) are left out of the per-bank split.
     a2_null_bank = Decimal("2.00")
     assert per_bank["AGG0"] == signed["AGG0"] - a2_null_bank
+
+
+# Formulas the nested evaluation takes: groups that nest, hold constants or
+# products, and signs leading a group or an operand.
+NESTED_EQUATIONS = [
+    "0.5*(([BX.A1]+[BX.A2])-[BX.B1])",
+    "-([BX.A1]*2.0+[B.G1][BX.AT])/(([BX.B1]))",
+    "([BX.A1]-(0.25*([BX.TWO]-(-[BX.A2]))))*3",
+    "[BX.A1]/([BX.Z0]+([BX.Z0]))",
+    "2*(-[BX.A1]+[BX.A2]) - ( [BX.AT] / 4 )",
+    "[BX.A1]*(2.0+3.0)",
+]
+# Lines it leaves out: supported shapes, a missing box, a function word, a
+# flow tag and unbalanced parentheses.
+SKIPPED_EQUATIONS = [
+    "[BX.A1]+[BX.A2]",
+    "0.5*(([BX.A1]+[BX.NOPE])-[BX.B1])",
+    "max(([BX.A1]+[BX.A2]),[BX.B1])",
+    "(([BX.A1]+[BX.A2])-[BX.B1])BTFLOW",
+    "(([BX.A1]+[BX.A2])-[BX.B1]",
+]
+
+
+def brute_nested(equation):
+    text = TERM.sub(lambda m: repr(float(brute_box_value(m.group(2), m.group(1)))), equation)
+    try:
+        return eval(text.replace("BTFLOW", ""))  # one of the formulas above with numbers substituted
+    except ZeroDivisionError:
+        return None
+
+
+def brute_depth(equation):
+    depth = deepest = 0
+    for ch in equation:
+        depth += (ch == "(") - (ch == ")")
+        deepest = max(deepest, depth)
+    return deepest
+
+
+@pytest.fixture(scope="module")
+def nested_evaluation(spark, evaluation):
+    lines = NESTED_EQUATIONS + SKIPPED_EQUATIONS
+    catalog = spark.createDataFrame(
+        [(i + 1, f"NEST{i}", None, e, None, "M", "f1.csv", LOADED) for i, e in enumerate(lines)],
+        EQUATION_CATALOG_SCHEMA,
+    )
+    return CatalogEvaluation(catalog, evaluation.mapping, evaluation.members, evaluation.positions, [D])
+
+
+def test_nested_groups_match_brute_force(nested_evaluation):
+    got = {r.aggregate_name: r for r in nested_evaluation.nested_group_values().collect()}
+    assert set(got) == {f"NEST{i}" for i in range(len(NESTED_EQUATIONS))}
+    for i, e in enumerate(NESTED_EQUATIONS):
+        row = got[f"NEST{i}"]
+        assert row.reporting_date == D
+        assert row.depth == brute_depth(e), e
+        want = brute_nested(e)
+        if want is None:
+            assert row.aggregate_result is None, e
+        else:
+            assert row.aggregate_result == pytest.approx(want, rel=1e-12, abs=1e-9), e
