@@ -253,8 +253,9 @@ class CatalogEvaluation:
     @cached_property
     def envelope_split(self) -> tuple[DataFrame, DataFrame]:
         """Envelopes with their mask, split into keyed rows and open ones."""
-        with_key, open_env = split_envelopes(self.envelopes, self.mapping)
-        masks = envelope_masks(self.envelopes).select("aggregate_name", "_emask")
+        envelopes = self._materialise(self.envelopes)
+        with_key, open_env = split_envelopes(envelopes, self.mapping)
+        masks = envelope_masks(envelopes).select("aggregate_name", "_emask")
         return (self._materialise(with_key.join(masks, "aggregate_name")),
                 self._materialise(open_env.join(masks, "aggregate_name")))
 
