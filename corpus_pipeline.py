@@ -1,13 +1,15 @@
-"""Clean the documents table for training: reject, deduplicate, decontaminate."""
+"""Prepare the documents table for training: reject, deduplicate, decontaminate, encode."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from formulary.llm import decontaminate, quality_rules, simhash
+from formulary.llm import decontaminate, passages, quality_rules, segmentation, simhash
 from formulary.llm.storage import stored, table
+from formulary.llm.training_order import tokenizer_file
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,15 +22,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash.keep_one_of_each(docs)
 
 
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, without passages that an earlier one holds as well."""
+    return passages.remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
     return decontaminate.drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Two sampled segmentations of every document that is left."""
+    return segmentation.encode_samples(docs, tokenizer_file("piece_bpe_32k.model"))
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality rules", apply_quality_rules),
     ("near duplicates", drop_near_duplicates),
+    ("repeated passages", cut_repeated_passages),
     ("benchmark leaks", drop_benchmark_leaks),
+    ("segmentations", encode),
 ]
 
 

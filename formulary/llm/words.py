@@ -47,7 +47,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _step_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def step_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash's odd multiplier and of its inverse, modulo 2**64."""
     if not _powers or len(_powers[0]) < n:
         size = max(n, SLICE_BYTES + 1)
@@ -93,7 +93,7 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each span of bytes; equal content gives equal hashes."""
-        power, unpower = _step_powers(len(self.data) + 1)
+        power, unpower = step_powers(len(self.data) + 1)
         total = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_CODES[self.data] * power[: len(self.data)], out=total[1:])
         return mix((total[ends] - total[starts]) * unpower[starts] + (ends - starts).astype(np.uint64))
