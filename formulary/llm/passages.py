@@ -72,7 +72,8 @@ def paragraphs(texts: Texts) -> tuple[np.ndarray, ...]:
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * power[:n], dtype=np.uint64)))
     content = mix((total[stop] - total[begin]) * unpower[begin])
     shingles = _shingles(words)
-    bands = [_least(mix(shingles + np.uint64(k + 1)), begin, stop - SHINGLE_WORDS + 1) if len(begin) else content for k in range(BANDS)]
+    # With the first word in each band, the overlapping paragraphs of one text do not meet.
+    bands = [mix(_least(mix(shingles + np.uint64(k + 1)), begin, stop - SHINGLE_WORDS + 1) + words[begin]) if len(begin) else content for k in range(BANDS)]
     return row[begin], begin - first_word[row[begin]], stop - begin, content, *bands
 
 
