@@ -17,6 +17,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -211,10 +212,13 @@ def _below(most: float, log_mass: np.ndarray | float, noise: np.ndarray | float)
 
 def sample_texts(model: Pieces, texts: list[str], seeds: np.ndarray, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text up to ``samples`` distinct segmentations: pieces, log-probability, log of the inclusion chance."""
-    index: dict[str, int] = {}
-    numbers = [np.array([index.setdefault(w, len(index)) for w in t.split(" ")] if t else [], dtype=np.int64) for t in texts]
+    split = [t.split(" ") if t else [] for t in texts]
+    words = list(chain.from_iterable(split))
+    index = {w: i for i, w in enumerate(dict.fromkeys(words))}
     lattices = lattices_of(model, [SPACE + w for w in index])
-    nodes = [lattices.first[n] for n in numbers]
+    numbers = np.fromiter(map(index.__getitem__, words), dtype=np.int64, count=len(words))
+    nodes = np.split(lattices.first[numbers], np.cumsum([len(w) for w in split])[:-1])
+    del split, words, index, numbers
     keys = mix(seeds.astype(np.uint64))
     searches = [_Search(k) for k in keys.tolist()]
     # The first path of each text starts at its first word; later ones where they leave another path.
@@ -299,4 +303,4 @@ def encode_samples(docs: DataFrame, model_file: str, samples: int = SAMPLES, see
 
 def decoded(raw: list[bytes], pieces: np.ndarray) -> str:
     """The text of pieces, given the bytes of each piece; the first piece's leading space is not part of it."""
-    return b"".join([raw[p] for p in pieces.tolist()])[1:].decode()
+    return b"".join(map(raw.__getitem__, pieces.tolist()))[1:].decode()
