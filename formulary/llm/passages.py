@@ -141,8 +141,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for at, places in zip(first_word.tolist(), batch.column(1).slice(lo, hi - lo).to_pylist()):
                 for p in places:
                     contents.append(p["content"])
-                    sets.append(np.unique(_shingles(words[at + p["first"] : at + p["first"] + p["n"]])).view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(contents, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["content", "shingles"])
+                    sets.append(np.unique(_shingles(words[at + p["first"] : at + p["first"] + p["n"]]).astype(np.uint32)).view(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(contents, pa.int64()), pa.array(sets, pa.list_(pa.int32()))], names=["content", "shingles"])
 
 
 def _verified_links(rows: DataFrame, matched: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def _verified_links(rows: DataFrame, matched: DataFrame) -> DataFrame:
     ends = pairs.select("content").union(pairs.select("other")).distinct()
     places = matched.join(ends, "content", "left_semi").groupBy("content").agg(F.min(F.struct("row", "first", "n")).alias("p"))
     by_row = places.groupBy(F.col("p.row").alias("row")).agg(F.collect_list(F.struct("content", "p.first", "p.n")).alias("places"))
-    sets = stored(rows.join(by_row, "row").select("text", "places").mapInArrow(_shingle_sets, "content long, shingles array<long>"), "shingles")
+    sets = stored(rows.join(by_row, "row").select("text", "places").mapInArrow(_shingle_sets, "content long, shingles array<int>"), "shingles")
     both = pairs.join(sets, "content").join(sets.select(F.col("content").alias("other"), F.col("shingles").alias("theirs")), "other")
     common = F.size(F.array_intersect("shingles", "theirs"))
     similar = common >= MIN_SIMILARITY * (F.size("shingles") + F.size("theirs") - common)
