@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formulary.llm.components import connected_components
-from formulary.llm.storage import numbered, stored
+from formulary.llm.storage import numbered, stored, unused
 from formulary.llm.words import NOT_SPACE, Texts, mix, step_powers, text_slices
 
 ANCHOR_RADIUS = 3
@@ -208,9 +208,10 @@ def find_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
     """All documents, with all their columns; passages that an earlier document keeps are cut from the text."""
-    rows = numbered(docs, "row_number_")
-    found = repeated_passages(rows.select(F.col("row_number_").alias("row"), F.col(text).alias("text")))
-    cuts = found.where("row != kept_row").groupBy(F.col("row").alias("row_number_")).agg(F.sort_array(F.collect_list(F.struct("first", "n"))).alias("cuts_"))
+    number, cuts_in = unused(docs, "row_number"), unused(docs, "cuts")
+    rows = numbered(docs, number)
+    found = repeated_passages(rows.select(F.col(number).alias("row"), F.col(text).alias("text")))
+    cuts = found.where("row != kept_row").groupBy(F.col("row").alias(number)).agg(F.sort_array(F.collect_list(F.struct("first", "n"))).alias(cuts_in))
     names = docs.columns
     at = names.index(text)
 
@@ -220,7 +221,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
             columns = [pa.array(texts, batch.schema.field(at).type) if i == at else batch.column(i) for i in range(len(names))]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return rows.join(cuts, "row_number_", "left").select(*(rows[c] for c in names), "cuts_").mapInArrow(cut, docs.schema)
+    return rows.join(cuts, number, "left").select(*names, cuts_in).mapInArrow(cut, docs.schema)
 
 
 def _without(text: str, cuts: list[dict[str, int]]) -> str:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formulary.llm.components import connected_components
-from formulary.llm.storage import numbered, stored
+from formulary.llm.storage import numbered, stored, unused
 from formulary.llm.words import NOT_SPACE, Texts, joined_slices, report
 
 BITS = 64
@@ -202,8 +202,10 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Rows that repeat an id are told apart by a row number.
     """
-    rows = numbered(docs, "row_number_")
-    prints = stored(_prints(rows, "row_number_", text, shingle_words).withColumnRenamed("doc_id", "row"), "document_fingerprints")
-    ids = rows.select(F.col("row_number_").alias("row"), F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.col("row_number_").alias("row")).alias("doc_id"))
-    kept = _components(prints.join(ids, "row").select("doc_id", "print")).select(F.col("component_id.row").alias("row_number_")).distinct()
-    return rows.join(kept, "row_number_", "left_semi").drop("row_number_")
+    number = unused(docs, "row_number")
+    rows = numbered(docs, number)
+    prints = stored(_prints(rows, number, text, shingle_words).withColumnRenamed("doc_id", "row"), "document_fingerprints")
+    order = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.col(number).alias("row"))
+    ids = rows.select(F.col(number).alias("row"), order.alias("doc_id"))
+    kept = _components(prints.join(ids, "row").select("doc_id", "print")).select(F.col("component_id.row").alias(number)).distinct()
+    return rows.join(kept, number, "left_semi").select(*docs.columns)

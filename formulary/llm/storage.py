@@ -24,6 +24,14 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def numbered(docs: DataFrame, column: str) -> DataFrame:
     """``docs`` with a unique row number, written once so that the numbers stay the same."""
     return stored(docs.withColumn(column, F.monotonically_increasing_id()), "numbered")
