@@ -57,14 +57,14 @@ def bracket_references(equation: Column) -> Column:
 def box_codes(equation: Column) -> Column:
     """Box codes in text order with repeats; empty for a NULL equation."""
     refs = bracket_references(equation)
-    codes = F.transform(F.filter(refs, lambda r: r.startswith("BX.")), lambda r: F.substring(r, 4, 1 << 20))
+    codes = F.transform(F.filter(refs, lambda r: r.startswith("BX.")), lambda r: r.substr(F.lit(4), F.length(r)))
     return F.coalesce(codes, _empty_strings())
 
 
 def bank_groups(equation: Column) -> Column:
     """Distinct bank groups named in the equation, sorted."""
     refs = bracket_references(equation)
-    groups = F.transform(F.filter(refs, lambda r: r.startswith("B.")), lambda r: F.substring(r, 3, 1 << 20))
+    groups = F.transform(F.filter(refs, lambda r: r.startswith("B.")), lambda r: r.substr(F.lit(3), F.length(r)))
     return F.coalesce(F.array_sort(F.array_distinct(groups)), _empty_strings())
 
 
@@ -178,9 +178,14 @@ NESTED_TOKEN_PATTERN = BOX_TERM_PATTERN + r"|[0-9]+(?:\.[0-9]+)?|[-+*/()]"
 NESTED_SHAPE_PATTERN = r"^s?(?:Ls?)*V(?:R*[so]s?(?:Ls?)*V)*R*$"
 
 
+def _without_space(equation: Column) -> Column:
+    """The equation without white space, but for that inside brackets: names may hold spaces."""
+    return F.regexp_replace(equation, r"\s+(?![^\[\]]*\])", "")
+
+
 def nested_tokens(equation: Column) -> Column:
-    """Symbols of an equation with white space removed."""
-    return F.regexp_extract_all(F.regexp_replace(equation, r"\s+", ""), F.lit(NESTED_TOKEN_PATTERN), 0)
+    """Symbols of an equation with white space around them removed."""
+    return F.regexp_extract_all(_without_space(equation), F.lit(NESTED_TOKEN_PATTERN), 0)
 
 
 def _nested_letter(token: Column) -> Column:
@@ -220,11 +225,11 @@ def _balanced(tokens: Column) -> Column:
 
 
 def is_nested_formula(equation: Column) -> Column:
-    """True when the equation, white space removed, is made only of numbers,
-    box terms, ``+ - * /``, signs leading an operand and balanced parentheses
-    of any depth."""
-    stripped = F.regexp_replace(equation, r"\s+", "")
+    """True when the equation has a group in parentheses and, white space removed,
+    is made only of numbers, box terms, ``+ - * /``, signs leading an operand and
+    balanced parentheses of any depth."""
+    stripped = _without_space(equation)
     toks = nested_tokens(equation)
     covers = F.array_join(toks, "") == stripped
     shape = F.array_join(F.transform(toks, _nested_letter), "").rlike(NESTED_SHAPE_PATTERN)
-    return F.coalesce(covers & shape & _balanced(toks), F.lit(False))
+    return F.coalesce(F.array_contains(toks, "(") & covers & shape & _balanced(toks), F.lit(False))

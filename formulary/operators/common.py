@@ -2,36 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formulary.schema import DIMENSIONS
 
-# Largest row count of a reference-side table (box mapping rows, catalog
-# keys, bank memberships, calendar dates) that is broadcast to every task.
-# Beyond it the join is left to a shuffle join, which adaptive execution may
-# still turn into a broadcast once real sizes are known.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-_row_counts: dict[int, int] = {}
-
-
-def row_count(df: DataFrame) -> int:
-    """Rows of a small reference table, remembered per logical plan.
-
-    The count only steers the join strategy, never a result, so reusing an
-    earlier count for the same plan is safe.
-    """
-    key = df.semanticHash()
-    if key not in _row_counts:
-        _row_counts[key] = df.count()
-    return _row_counts[key]
-
-
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast for ``df`` only when its row count is within ``limit``."""
-    return F.broadcast(df) if row_count(df) <= limit else df
-
 
 def dims_mask(prefix: str = "") -> F.Column:
     """Bit i set when dimension i (canonical order) is non-NULL."""

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from formulary.functions import equations as eq
 from formulary.functions.arithmetic import fold_formula
 from formulary.operators import facts as fx
-from formulary.operators.common import sized_broadcast
 from formulary.operators.matching import (
     bank_group_lists,
     box_keys,
@@ -138,7 +137,7 @@ class CatalogEvaluation:
     @cached_property
     def cells(self) -> DataFrame:
         """Cells of the distinct facts, with the groups of their bank."""
-        return fx.cells_of(self.facts).join(sized_broadcast(self.bank_groups), "bank", "left")
+        return fx.cells_of(self.facts).join(self.bank_groups, "bank", "left")
 
     @cached_property
     def date_list(self) -> DataFrame:
@@ -181,7 +180,7 @@ class CatalogEvaluation:
     @cached_property
     def occurrence_values(self) -> DataFrame:
         """Every term occurrence on every date with its box value (0 if none)."""
-        occ = self.occurrences.crossJoin(sized_broadcast(self.date_list))
+        occ = self.occurrences.crossJoin(self.date_list)
         v = self.term_values.select(
             F.col("box_code").alias("_v_box"), F.col("bank_group").alias("_v_group"),
             F.col("reporting_date").alias("_v_date"), "box_value",
@@ -208,7 +207,7 @@ class CatalogEvaluation:
         member_values = self.occurrence_values.groupBy("aggregate_name", "reporting_date", "token_index").agg(
             F.sum(_signed("member_sign", F.col("box_value").cast("double"))).alias("_fv")
         )
-        f = self.factors.crossJoin(sized_broadcast(self.date_list))
+        f = self.factors.crossJoin(self.date_list)
         f = f.join(member_values, ["aggregate_name", "reporting_date", "token_index"], "left").withColumn(
             "value",
             F.when(F.col("token_type") == eq.CONSTANT, F.col("constant")).otherwise(F.coalesce("_fv", F.lit(0.0))),
@@ -283,7 +282,7 @@ class CatalogEvaluation:
     def catalog_values(self) -> DataFrame:
         """Status, term result and envelope result of every aggregate and date."""
         grid = self.status.select("aggregate_name", "status", is_summation().alias("_summation")).crossJoin(
-            sized_broadcast(self.date_list)
+            self.date_list
         )
         out = grid.join(self.term_results, ["aggregate_name", "reporting_date"], "left").join(
             self.envelope_sums, ["aggregate_name", "reporting_date"], "left"
@@ -299,7 +298,7 @@ class CatalogEvaluation:
         )
 
     def _single_date_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.crossJoin(sized_broadcast(self.date_list))
+        return rows.crossJoin(self.date_list)
 
     def sum_aggregates(self, with_groups: bool) -> DataFrame:
         """Envelope sums of summation aggregates with or without bank groups."""
@@ -368,7 +367,7 @@ class CatalogEvaluation:
             F.when(~is_box & F.col("token").rlike("^[0-9]"), F.col("token").cast("double")).alias("constant"),
             F.when(is_box, eq.term_bank_group(F.col("token"))).alias("bank_group"),
             F.when(is_box, eq.term_box_code(F.col("token"))).alias("box_code"),
-        ).crossJoin(sized_broadcast(self.date_list))
+        ).crossJoin(self.date_list)
         v = self.term_values.select(
             F.col("box_code").alias("_v_box"), F.col("bank_group").alias("_v_group"),
             F.col("reporting_date").alias("_v_date"), "box_value",
@@ -439,7 +438,7 @@ class CatalogEvaluation:
     @cached_property
     def fact_rows(self) -> DataFrame:
         """Distinct facts with their bank's groups (for fact-level pairings)."""
-        return self.facts.join(sized_broadcast(self.bank_groups), "bank", "left")
+        return self.facts.join(self.bank_groups, "bank", "left")
 
     def envelope_fact_pairs(self) -> DataFrame:
         """(aggregate, position_id) for facts each summation envelope selects."""
@@ -490,7 +489,7 @@ class CatalogEvaluation:
         """Signed value of each ok add/subtract aggregate for every bank group."""
         occ = self.occurrences.join(self._ok_add_subtract, "aggregate_name", "left_semi")
         pairs = self.members.select("bank_group", "bank").distinct()
-        v = self.box_bank_values.join(sized_broadcast(pairs.withColumnRenamed("bank_group", "member_group")), "bank")
+        v = self.box_bank_values.join(pairs.withColumnRenamed("bank_group", "member_group"), "bank")
         j = occ.join(v, "box_code").where(
             F.col("bank_group").isNull()
             | F.coalesce(F.array_contains("bank_groups_of_bank", F.col("bank_group")), F.lit(False))
@@ -500,8 +499,8 @@ class CatalogEvaluation:
             F.sum(_signed("term_sign", value)).alias("_r")
         )
         grid = (
-            self._ok_add_subtract.crossJoin(sized_broadcast(pairs.select("bank_group").distinct()))
-            .crossJoin(sized_broadcast(self.date_list))
+            self._ok_add_subtract.crossJoin(pairs.select("bank_group").distinct())
+            .crossJoin(self.date_list)
         )
         return grid.join(sums, ["aggregate_name", "bank_group", "reporting_date"], "left").select(
             "aggregate_name", "bank_group", "reporting_date",

@@ -18,7 +18,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formulary.operators.common import sized_broadcast
 from formulary.schema import DIMENSIONS, POSITION_COLUMNS, RESULT_AMOUNT
 
 CELL_KEYS = ("reporting_date", "bank", *DIMENSIONS)
@@ -71,9 +70,10 @@ def positions_for_banks(positions: DataFrame, members: DataFrame, groups: Iterab
 
 def positions_for_bank_groups(positions: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
     """As :func:`positions_for_banks`, with the groups given as a DataFrame
-    (column ``bank_group``); the member banks are broadcast after a size
-    check, so the fact table is filtered without a shuffle."""
-    banks = sized_broadcast(member_banks(members, groups))
+    (column ``bank_group``); no groups return every row here too."""
+    if groups.isEmpty():
+        return positions.select(*POSITION_COLUMNS)
+    banks = member_banks(members, groups)
     return positions.join(banks, "bank", "left_semi").select(*POSITION_COLUMNS)
 
 
@@ -151,7 +151,7 @@ def bank_date_coverage(positions: DataFrame) -> DataFrame:
     )
     banks = f.where(F.col("bank").isNotNull()).select("bank").distinct()
     dates = f.where(F.col("reporting_date").isNotNull()).select("reporting_date").distinct()
-    grid = banks.crossJoin(sized_broadcast(dates))
+    grid = banks.crossJoin(dates)
     return grid.join(reported, ["bank", "reporting_date"], "left").select(
         "bank", "reporting_date",
         F.coalesce("fact_count", F.lit(0)).cast("bigint").alias("fact_count"),
@@ -176,6 +176,6 @@ def unknown_members(positions: DataFrame, mapping: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("fact_count"))
     )
     mapped = mapping.selectExpr(stack).where(F.col("member").isNotNull()).distinct()
-    return fact_members.join(sized_broadcast(mapped), ["dimension", "member"], "left_anti").select(
+    return fact_members.join(mapped, ["dimension", "member"], "left_anti").select(
         "dimension", "member", F.col("fact_count").cast("bigint")
     )

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formulary.operators.common import dims_mask, masked_values, sized_broadcast
+from formulary.operators.common import dims_mask, masked_values
 from formulary.schema import DIMENSIONS
 
 def _row_matches(row: Column) -> Column:
@@ -82,7 +82,7 @@ def select_boxes(rows: DataFrame, mapping: DataFrame | None = None, keys: DataFr
         "_mask", F.explode(F.filter("_masks", lambda m: m.bitwiseAND(F.col("_bits")) == m))
     ).drop("_masks")
     expanded = expanded.withColumn("_mkey", masked_values(F.col("_mask")))
-    joined = expanded.join(sized_broadcast(keys), ["_mask", "_mkey"])
+    joined = expanded.join(keys, ["_mask", "_mkey"])
     first = joined.where(~F.exists("_earlier", _row_matches))
     return first.drop("_mask", "_mkey", "_bits", "_earlier")
 
@@ -99,7 +99,7 @@ def bank_group_lists(members: DataFrame) -> DataFrame:
 
 def with_bank_groups(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Attach the groups of each row's bank (NULL for banks in no group)."""
-    return rows.join(sized_broadcast(bank_group_lists(members)), "bank", "left")
+    return rows.join(bank_group_lists(members), "bank", "left")
 
 
 def _unpivot(df: DataFrame, key: str, value: str, *keep: str) -> DataFrame:
@@ -204,7 +204,7 @@ def keyed_envelope_pairs(rows: DataFrame, with_key: DataFrame, on_mask: bool = F
     ).where(F.col("_kval").isNotNull())
     exploded = exploded.withColumn("_kdim", F.col("_kdim").cast("int"))
     keys = ["_emask", "_kdim", "_kval"] if on_mask else ["_kdim", "_kval"]
-    pairs = exploded.join(sized_broadcast(with_key), keys)
+    pairs = exploded.join(with_key, keys)
     return pairs.where(_env_residual("_env_") & _bank_ok()).select(*rows.columns, "aggregate_name")
 
 
@@ -215,7 +215,7 @@ def open_envelope_pairs(rows: DataFrame, open_env: DataFrame) -> DataFrame:
     answer itself; callers that only need sums pass rows already totalled
     per date and bank.
     """
-    return rows.crossJoin(sized_broadcast(open_env)).where(_bank_ok()).select(*rows.columns, "aggregate_name")
+    return rows.crossJoin(open_env).where(_bank_ok()).select(*rows.columns, "aggregate_name")
 
 
 def select_envelopes(rows: DataFrame, envelopes: DataFrame, mapping: DataFrame) -> DataFrame:

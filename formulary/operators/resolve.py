@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formulary.functions import equations as eq
-from formulary.operators.common import sized_broadcast
 from formulary.operators.profile import latest_lines, profile_equations
 from formulary.schema import DIMENSIONS
 
@@ -38,7 +37,7 @@ def catalog_status(catalog: DataFrame, mapping: DataFrame) -> DataFrame:
         "supported", eq.is_supported_shape(F.col("original_equation"))
     )
     codes = profiled.select("aggregate_name", F.explode(F.array_distinct("box_codes")).alias("box_code"))
-    known = sized_broadcast(mapped_codes(mapping).withColumn("_known", F.lit(True)))
+    known = mapped_codes(mapping).withColumn("_known", F.lit(True))
     missing = (
         codes.join(known, "box_code", "left")
         .where(F.col("_known").isNull())
@@ -76,7 +75,7 @@ def mapping_rows(mapping: DataFrame) -> DataFrame:
 def resolve_status_boxes(status: DataFrame, mapping: DataFrame) -> DataFrame:
     """Mapping rows of each aggregate's distinct box codes (from a status frame)."""
     codes = status.select("aggregate_name", F.explode(F.array_distinct("box_codes")).alias("box_code"))
-    return codes.join(sized_broadcast(mapping_rows(mapping)), "box_code").select(
+    return codes.join(mapping_rows(mapping), "box_code").select(
         "aggregate_name", *MAPPING_KEY_COLUMNS
     )
 

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int = 200,
-                  app_name: str = "formulary", driver_memory: str | None = None) -> SparkSession:
+                  app_name: str = "formulary", driver_memory: str | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution switched on.
 
     Adaptive execution coalesces small shuffle partitions, splits skewed join
@@ -20,6 +21,8 @@ def build_session(master: str | None = None, shuffle_partitions: int = 200,
         builder = builder.master(master)
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
         builder
         .config("spark.ui.enabled", "false")
@@ -29,6 +32,9 @@ def build_session(master: str | None = None, shuffle_partitions: int = 200,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Streaming jobs remember every position seen; RocksDB keeps that on disk.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .getOrCreate()
     )

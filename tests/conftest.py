@@ -21,10 +21,9 @@ def data_root(scale: str) -> str:
 def spark():
     from formulary.session import build_session
 
-    session = build_session("local[8]", 8, app_name="formulary-tests", driver_memory="8g")
+    session = build_session("local[8]", 8, app_name="formulary-tests", driver_memory="8g",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="formulary-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="formulary-ckpt-"))
     yield session
     session.stop()
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from formulary.functions import equations as eq
 from formulary.operators import catalog as cat
 from formulary.operators import facts as fx
 from formulary.operators.evaluate import CatalogEvaluation
@@ -26,19 +28,65 @@ def _all_dates_truth(inputs):
     return ev.catalog_values().select(*jobs.RESULT_COLUMNS)
 
 
-def test_resumed_run_equals_full_run_and_rerun_never_duplicates(spark, scratch):
+def test_stopped_run_resumes_and_a_new_run_sees_new_facts(spark, scratch, monkeypatch):
     inputs = Inputs(spark, data_root("sf0.001"))
     results, state = f"{scratch}/results", f"{scratch}/state"
-    jobs.evaluate_all_dates(inputs, results, state, dates_per_run=30, max_batches=1)
-    partial = spark.read.parquet(results)
-    assert partial.select("reporting_date").distinct().count() == 30
-    resumed = jobs.evaluate_all_dates(inputs, results, state, dates_per_run=30)
-    truth = _all_dates_truth(inputs)
-    assert_same_rows(rows_of_spark(resumed), rows_of_spark(truth))
-    rerun = jobs.evaluate_all_dates(inputs, results, state, dates_per_run=30, resume=False)
-    assert rerun.count() == rerun.select(*KEY).distinct().count() == truth.count()
-    done = spark.read.parquet(f"{state}/completed_dates").select("reporting_date").distinct().count()
-    assert done == truth.select("reporting_date").distinct().count()
+    write, calls = jobs.write_partitioned, []
+
+    def fails_second_time(df, path):
+        calls.append(path)
+        if len(calls) == 2:
+            raise OSError("stopped for the test")
+        write(df, path)
+
+    monkeypatch.setattr(jobs, "write_partitioned", fails_second_time)
+    with pytest.raises(OSError):
+        jobs.evaluate_all_dates(inputs, results, state, dates_per_run=40, run_id="first")
+    assert spark.read.parquet(results).select("reporting_date").distinct().count() == 40
+    resumed = jobs.evaluate_all_dates(inputs, results, state, dates_per_run=40, run_id="first")
+    assert len(calls) == 3
+    assert_same_rows(rows_of_spark(resumed), rows_of_spark(_all_dates_truth(inputs)))
+
+    class Fewer(Inputs):
+        @property
+        def positions(self):
+            return super().positions.where(F.col("position_id") % 3 != 0)
+
+    changed = Fewer(spark, inputs.root)
+    rerun = jobs.evaluate_all_dates(changed, results, state, dates_per_run=40)
+    assert_same_rows(rows_of_spark(rerun), rows_of_spark(_all_dates_truth(changed)))
+
+
+def test_ingest_again_with_fewer_dates_leaves_only_those(spark, scratch):
+    positions = Inputs(spark, data_root("sf0.001")).positions
+    facts, quarantine = f"{scratch}/facts", f"{scratch}/quarantine"
+    assert jobs.ingest_positions(positions, facts, quarantine).select("reporting_date").distinct().count() > 1
+    one = positions.where(F.col("reporting_date") == F.lit(dt.date(2024, 9, 30)))
+    assert jobs.ingest_positions(one, facts, quarantine).select("reporting_date").distinct().count() == 1
+
+
+def test_merging_an_older_file_again_keeps_newer_definitions(spark):
+    catalog = Inputs(spark, data_root("sf0.001")).catalog
+    files = [r.source_file for r in cat.file_order(catalog).orderBy("file_rank").collect()]
+    current = cat.latest_by_name(catalog.where(F.col("source_file") == files[0]))
+    for name in files[1:]:
+        current = cat.merge_catalog_file(current, catalog, name)
+    again = cat.merge_catalog_file(current, catalog, files[0])
+    assert_same_rows(rows_of_spark(again), rows_of_spark(current))
+
+
+def test_no_bank_groups_return_every_position(spark):
+    inputs = Inputs(spark, data_root("sf0.001"))
+    none = spark.createDataFrame([], "bank_group string")
+    assert fx.positions_for_bank_groups(inputs.positions, inputs.members, none).count() == inputs.positions.count()
+
+
+def test_nested_formulas_keep_spaces_in_names_and_need_a_group(spark):
+    rows = [("2.0*(([B.UK BANKS][BX.A] + [BX.A]))",), ("2*-[BX.A]",)]
+    made = spark.createDataFrame(rows, "equation string")
+    found = made.select(eq.is_nested_formula(F.col("equation")), eq.nested_tokens(F.col("equation"))).collect()
+    assert [r[0] for r in found] == [True, False]
+    assert "[B.UK BANKS][BX.A]" in found[0][1]
 
 
 def test_incremental_refresh_brings_table_to_full_result(spark, scratch):
@@ -52,7 +100,7 @@ def test_incremental_refresh_brings_table_to_full_result(spark, scratch):
         def positions(self):
             return super().positions.where(F.col("received_at") <= F.lit(cut))
 
-    jobs.evaluate_all_dates(Early(spark, inputs.root), results, state, resume=False)
+    jobs.evaluate_all_dates(Early(spark, inputs.root), results, state)
     jobs.store_cut_time(spark, state, cut)
     refreshed = jobs.incremental_date_refresh(inputs, results, state)
     affected = inputs.positions.where(F.col("received_at") > F.lit(cut)).select("reporting_date").distinct()
