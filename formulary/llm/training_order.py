@@ -151,7 +151,7 @@ def write_in_order(sequences: DataFrame, folder: str, key: int, per_shard: int =
 
     # Tokens travel compressed: they are most of what the shuffle writes.
     placed = sequences.mapInArrow(place, f"shard int, slot long, doc_ids {kind}, n_tokens int, packed binary")
-    placed = placed.repartition("shard").sortWithinPartitions("slot")
+    placed = placed.repartition(total // per_shard + 1, "shard").sortWithinPartitions("slot")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = pafs.FileSystem.from_uri(folder)

@@ -85,7 +85,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     pages = pages.withColumn("digest", F.sha2("payload", 256))
     shared = pages.where(F.octet_length("payload") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1 and first_id is not null")
     rows = pages.join(stored(shared.drop("n"), "shared_payloads"), "digest", "left").withColumn("range", range_of("page_id"))
-    rows = rows.select("range", "page_id", "url", "payload", "digest", "first_id").repartition("range").sortWithinPartitions("range", "page_id", "digest", "url")
+    rows = rows.select("range", "page_id", "url", "payload", "digest", "first_id").repartition(len(bounds) + 1, "range").sortWithinPartitions("range", "page_id", "digest", "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = pafs.FileSystem.from_uri(folder)
@@ -163,7 +163,7 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], names=list(kinds))
 
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
-    return manifest.select("path").repartition("path").mapInArrow(read, schema)
+    return manifest.select("path").repartition(max(1, manifest.count()), "path").mapInArrow(read, schema)
 
 
 def _parsed(record: bytes) -> tuple:
