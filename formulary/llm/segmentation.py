@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -63,11 +63,24 @@ class Pieces:
             hashes = np.where(own > 0, mix(hashes + own), hashes)
         order = np.argsort(hashes)
         self.hashes = hashes[order]
-        self.likely = np.zeros(1 << 20, dtype=bool)  # by leading bits: spares most searches in vain
-        self.likely[(hashes >> np.uint64(44)).astype(np.int64)] = True
+        # The hashes with the same leading bits lie between two neighbours of this table.
+        self.slots = np.searchsorted(self.hashes >> np.uint64(44), np.arange((1 << 20) + 1, dtype=np.uint64)).astype(np.int32)
+        self.fullest = int(np.diff(self.slots).max())
         self.piece = np.array([v[0] for v in starts.values()], dtype=np.int64)[order]
         self.weight = np.array([v[1] for v in starts.values()])[order]
-        self.raw = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(names)]
+        self.raw = pa.array([bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(names)], pa.large_binary())
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are those of a piece or its beginning, and the row of each that is."""
+        slot = (hashes >> np.uint64(44)).astype(np.int32)
+        row = self.slots[slot]
+        at = np.flatnonzero(row < self.slots[slot + 1])
+        row, wanted = row[at], hashes[at]
+        for _ in range(self.fullest - 1):
+            row += self.hashes[row] < wanted
+            np.minimum(row, len(self.hashes) - 1, out=row)
+        known = self.hashes[row] == wanted
+        return at[known], row[known]
 
 
 @dataclass
@@ -90,7 +103,7 @@ class Lattices:
 def lattices_of(pieces: Pieces, words: list[str]) -> Lattices:
     """Find every piece in every word, and add up the probability of all ways to the word's end."""
     chars = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-    sizes = np.array([len(w) for w in words], dtype=np.int64)
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     end = np.repeat(np.cumsum(sizes), sizes)
     first = np.cumsum(sizes) - sizes
     inner = chars == ord(SPACE)  # the space sign may stand in a text itself
@@ -101,14 +114,11 @@ def lattices_of(pieces: Pieces, words: list[str]) -> Lattices:
         inside = at + size <= end[at]
         at = at[inside]
         hashes = mix(hashes[inside] + chars[at + size - 1])
-        likely = pieces.likely[(hashes >> np.uint64(44)).astype(np.int64)]
-        at, hashes = at[likely], hashes[likely]
-        row = np.minimum(np.searchsorted(pieces.hashes, hashes), len(pieces.hashes) - 1)
-        known = pieces.hashes[row] == hashes
-        at, hashes, row = at[known], hashes[known], row[known]
+        known, row = pieces.find(hashes)
+        at, hashes = at[known], hashes[known]
         whole = pieces.piece[row] >= 0
         found.append((at[whole], at[whole] + size, pieces.piece[row[whole]], pieces.weight[row[whole]]))
-    node, to, piece, weight = (np.concatenate(c) for c in zip(*found))
+    node, to, piece, weight = (np.concatenate(c) for c in zip(*found[::-1]))  # the longest pieces first: they are the likeliest
     bare = np.ones(len(chars), dtype=bool)
     bare[node] = False
     bare = np.flatnonzero(bare)
@@ -139,6 +149,17 @@ def _uniform(keys: np.ndarray) -> np.ndarray:
     return ((mix(keys) >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
 
 
+def _chosen(nodes: np.ndarray, noise: np.ndarray, lattices: Lattices) -> np.ndarray:
+    """An edge of each node, by where its noise lies among the summed chances."""
+    mark = np.minimum(nodes + noise, np.nextafter(nodes + 1.0, 0))  # rounding must not lead to the next node
+    edge = lattices.node_edge[nodes]
+    beyond = np.flatnonzero(lattices.upto[edge] <= mark)
+    while len(beyond):
+        edge[beyond] += 1
+        beyond = beyond[lattices.upto[edge[beyond]] <= mark[beyond]]
+    return edge
+
+
 def _walk(nodes: np.ndarray, keys: np.ndarray, lattices: Lattices) -> tuple[np.ndarray, np.ndarray]:
     """Random edges from each node to the end of its word: edges in order, and how many each has."""
     order = np.argsort(nodes, kind="stable")  # equal words together read the same memory
@@ -148,8 +169,7 @@ def _walk(nodes: np.ndarray, keys: np.ndarray, lattices: Lattices) -> tuple[np.n
         now, own = now[going], own[going]
         if not len(now):
             break
-        edge = np.searchsorted(lattices.upto, now + _uniform(keys[own] + np.uint64(len(steps))), side="right")
-        edge = np.minimum(edge, len(lattices.upto) - 1)
+        edge = _chosen(now, _uniform(keys[own] + np.uint64(len(steps))), lattices)
         steps.append((own, edge))
         now = lattices.to[edge]
     count = np.zeros(len(nodes), dtype=np.int64)
@@ -214,11 +234,12 @@ def sample_texts(model: Pieces, texts: list[str], seeds: np.ndarray, samples: in
     """For each text up to ``samples`` distinct segmentations: pieces, log-probability, log of the inclusion chance."""
     split = [t.split(" ") if t else [] for t in texts]
     words = list(chain.from_iterable(split))
-    index = {w: i for i, w in enumerate(dict.fromkeys(words))}
-    lattices = lattices_of(model, [SPACE + w for w in index])
+    distinct = dict.fromkeys(words)
+    index = dict(zip(distinct, range(len(distinct))))
+    lattices = lattices_of(model, [SPACE + w for w in distinct])
     numbers = np.fromiter(map(index.__getitem__, words), dtype=np.int64, count=len(words))
     nodes = np.split(lattices.first[numbers], np.cumsum([len(w) for w in split])[:-1])
-    del split, words, index, numbers
+    del split, words, distinct, index, numbers
     keys = mix(seeds.astype(np.uint64))
     searches = [_Search(k) for k in keys.tolist()]
     # The first path of each text starts at its first word; later ones where they leave another path.
@@ -287,8 +308,9 @@ def encode_samples(docs: DataFrame, model_file: str, samples: int = SAMPLES, see
                 hi = max(lo + 1, int(np.searchsorted(sizes, (sizes[lo - 1] if lo else 0) + SLICE_CHARS, side="right")))
                 texts = [t or "" for t in batch.column(1).slice(lo, hi - lo).to_pylist()]
                 found = sample_texts(model, texts, batch.column(2).slice(lo, hi - lo).to_numpy(), samples)
-                rows = [(lo + i, k, *s, decoded(model.raw, s[0]) == texts[i]) for i, own in enumerate(found) for k, s in enumerate(own)]
-                at, number, pieces, chances, inclusions, restored = zip(*rows)
+                at, number, pieces, chances, inclusions = zip(*((i, k, *s) for i, own in enumerate(found) for k, s in enumerate(own)))
+                restored = [t == texts[i] for i, t in zip(at, decoded(model.raw, pieces))]
+                at = np.array(at) + lo
                 ends = np.concatenate(([0], np.cumsum([len(p) for p in pieces]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(at)), pa.array(number, pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(pieces).astype(np.int32))),
@@ -301,6 +323,8 @@ def encode_samples(docs: DataFrame, model_file: str, samples: int = SAMPLES, see
     return rows.mapInArrow(encode, f"doc_id {kind}, sample int, pieces array<int>, log_probability double, log_inclusion double, restored boolean")
 
 
-def decoded(raw: list[bytes], pieces: np.ndarray) -> str:
-    """The text of pieces, given the bytes of each piece; the first piece's leading space is not part of it."""
-    return b"".join(map(raw.__getitem__, pieces.tolist()))[1:].decode()
+def decoded(raw: pa.Array, encoded: Sequence[np.ndarray]) -> Iterator[str]:
+    """The text of each run of pieces, given the bytes of each piece; the first piece's leading space is not part of it."""
+    for pieces in encoded:
+        spelt = raw.take(pa.array(pieces))
+        yield spelt.buffers()[2].to_pybytes()[1:].decode() if len(pieces) else ""
