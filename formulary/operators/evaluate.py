@@ -62,6 +62,7 @@ class CatalogEvaluation:
     members: DataFrame
     positions: DataFrame
     dates: list[dt.date] | None = None
+    stored_cells: DataFrame | None = None
 
     # -- catalog side -------------------------------------------------------
     #
@@ -84,7 +85,8 @@ class CatalogEvaluation:
         """The same catalog evaluated on other dates (or facts), reusing the
         materialised catalog-side frames."""
         other = CatalogEvaluation(self.catalog, self.mapping, self.members,
-                                  self.positions if positions is None else positions, dates)
+                                  self.positions if positions is None else positions, dates,
+                                  self.stored_cells if positions is None else None)
         for name in self.CATALOG_FRAMES:
             if name in self.__dict__:
                 other.__dict__[name] = self.__dict__[name]
@@ -137,7 +139,23 @@ class CatalogEvaluation:
     @cached_property
     def cells(self) -> DataFrame:
         """Cells of the distinct facts, with the groups of their bank."""
-        return fx.cells_of(self.facts).join(self.bank_groups, "bank", "left")
+        cells = self.stored_cells
+        if cells is None:
+            cells = fx.cells_of(self.facts)
+        elif self.dates is not None:
+            cells = fx.positions_on_dates(cells, self.dates)
+        return cells.join(self.bank_groups, "bank", "left")
+
+    def store_cells(self, path: str) -> DataFrame:
+        """Write the cells of all evaluated dates once, a folder for each date.
+
+        Every later step, here and in evaluations made by :meth:`for_dates`, reads
+        its dates from there instead of reading and shuffling the facts again.
+        """
+        cells = fx.cells_of(self.facts)
+        cells.hint("rebalance", "reporting_date").write.partitionBy("reporting_date").parquet(path)
+        self.stored_cells = cells.sparkSession.read.schema(cells.schema).parquet(path)
+        return self.stored_cells
 
     @cached_property
     def date_list(self) -> DataFrame:

@@ -139,9 +139,8 @@ def late_positions(positions: DataFrame, days: int = 60) -> DataFrame:
 def bank_date_coverage(positions: DataFrame) -> DataFrame:
     """Facts per reporting bank and date, with zero rows for silent dates.
 
-    The grid is banks x dates: both sides are small dimension lists (the
-    banks and the month ends), so the calendar side is broadcast and the
-    reported counts are joined onto the grid.
+    The grid is banks x dates, two small lists.  Copies do not change them, so
+    they come straight from the table, without the shuffle that removes copies.
     """
     f = drop_copies(positions.select("position_id", "bank", "reporting_date", "position"))
     reported = (
@@ -149,8 +148,8 @@ def bank_date_coverage(positions: DataFrame) -> DataFrame:
         .groupBy("bank", "reporting_date")
         .agg(F.count(F.lit(1)).alias("fact_count"), F.sum("position").cast(RESULT_AMOUNT).alias("total_position"))
     )
-    banks = f.where(F.col("bank").isNotNull()).select("bank").distinct()
-    dates = f.where(F.col("reporting_date").isNotNull()).select("reporting_date").distinct()
+    banks = positions.where(F.col("bank").isNotNull()).select("bank").distinct()
+    dates = positions.where(F.col("reporting_date").isNotNull()).select("reporting_date").distinct()
     grid = banks.crossJoin(dates)
     return grid.join(reported, ["bank", "reporting_date"], "left").select(
         "bank", "reporting_date",

@@ -11,13 +11,14 @@ from formulary.schema import RESULT_AMOUNT
 STATEMENTS_PER_QUERY = 100
 
 
-def run_stored_sql(spark: SparkSession, records: DataFrame, facts: DataFrame, view: str = "positions",
+def run_stored_sql(spark: SparkSession, records: DataFrame, facts: DataFrame, view: str,
                    per_query: int = STATEMENTS_PER_QUERY) -> DataFrame:
     """The single value each record's ``sql_query`` returns over ``facts``.
 
-    ``facts`` is registered as the temporary view the statements read.  The
-    statements are batched into UNION ALL queries, one Spark job per batch;
-    the statement list is the catalog's, not the facts', so it is bounded.
+    ``facts`` is registered as the temporary view ``view``, which the statements
+    read.  Every statement scans it, so it should be a stored table of no more
+    than the dates they ask for.  The statements are batched into UNION ALL
+    queries; their list is the catalog's, not the facts', so it is bounded.
     """
     facts.createOrReplaceTempView(view)
     todo = [(r.aggregate_name, r.sql_query) for r in

@@ -22,7 +22,7 @@ from formulary.operators import tokens as tk
 from formulary.operators.evaluate import CatalogEvaluation
 from formulary.operators.matching import select_boxes
 from formulary.plans import jobs
-from formulary.schema import DIMENSIONS
+from formulary.schema import DIMENSIONS, QUERY_LOG_SCHEMA
 from formulary.session import fresh_subdir
 from formulary.sources import query_log as ql
 from formulary.sources.inventory import schema_inventory as inventory_of
@@ -51,7 +51,7 @@ def profile_equations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_equation_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Write and return the profile table: each aggregate's latest definition."""
+    """Write and return the profile table of the stored catalog: each aggregate's latest definition."""
     return jobs.write_profile_table(Inputs(spark, root).catalog, fresh_subdir(spark, "profile_table"))
 
 
@@ -315,19 +315,25 @@ def evaluate_catalog_all_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def summation_sql_records(spark: SparkSession, root: str) -> DataFrame:
     """Summation SQL records of every catalog name, appended to a stored-query log."""
-    return jobs.store_summation_sql(Inputs(spark, root), None, DEFAULT_REPORTING_DATE,
-                                    fresh_subdir(spark, "stored_queries"))
+    log = ql.create_log(spark.createDataFrame([], QUERY_LOG_SCHEMA), fresh_subdir(spark, "stored_queries"))
+    return jobs.store_summation_sql(Inputs(spark, root), None, DEFAULT_REPORTING_DATE, log)
 
 
 def stored_sql_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Run every stored summation SQL over the facts and check it against
-    the computed envelope sums."""
+    the computed envelope sums.
+
+    The date's distinct facts are written once; the statements read only them.
+    """
     from formulary.operators.reconcile import reconcile, run_stored_sql
     from formulary.operators.sqltext import summation_sql_records as records_of
 
     i = Inputs(spark, root)
-    records = records_of(i.catalog, i.mapping, i.members, None, DEFAULT_REPORTING_DATE).checkpoint(eager=True)
-    stored = run_stored_sql(spark, records, fx.distinct_positions(i.positions))
+    path = fresh_subdir(spark, "facts_on_date")
+    fx.distinct_positions(fx.positions_on_date(i.positions, DEFAULT_REPORTING_DATE)).write.parquet(path)
+    view = path.rsplit("/", 1)[-1].replace("-", "_")
+    records = records_of(i.catalog, i.mapping, i.members, None, DEFAULT_REPORTING_DATE, view).checkpoint(eager=True)
+    stored = run_stored_sql(spark, records, spark.read.parquet(path), view)
     ev = _evaluation(spark, root)
     computed = ev.sum_aggregates(with_groups=False).unionByName(ev.sum_aggregates(with_groups=True))
     return reconcile(stored, computed)

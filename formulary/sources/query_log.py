@@ -1,16 +1,15 @@
 """The stored-query log: newest records and appends with schema evolution.
 
-The log is a path-based Parquet table appended run after run.  Appends that
-carry a new column (``status``) simply write files with the wider schema;
-readers merge file schemas, so old rows read the new column as NULL and no
-existing file is rewritten.
+The log is a catalog table appended run after run.  Before rows with a new
+column (``status``) are appended, the table itself gains that column: every
+reader sees it, old rows hold NULL there, and no existing file is rewritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formulary.schema import QUERY_LOG_SCHEMA
@@ -43,11 +42,6 @@ def latest_query_records(log: DataFrame) -> DataFrame:
     )
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored-query log, merging the schemas of its files."""
-    return spark.read.option("mergeSchema", "true").parquet(path)
-
-
 def new_log_rows(records: DataFrame, first_id: F.Column, created_at: dt.datetime) -> DataFrame:
     """Log rows for a run's records (from summation_sql_records).
 
@@ -69,6 +63,18 @@ def new_log_rows(records: DataFrame, first_id: F.Column, created_at: dt.datetime
     )
 
 
-def append_records(log_path: str, rows: DataFrame) -> None:
-    """Append rows to the log; never overwrites existing files."""
-    rows.write.mode("append").parquet(log_path)
+def create_log(records: DataFrame, path: str) -> str:
+    """Create a log table with some records, its files in the new folder ``path``; returns its name."""
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    records.write.option("path", path).saveAsTable(name)
+    return name
+
+
+def append_records(log_table: str, rows: DataFrame) -> None:
+    """Append rows to the log table, which first gains the columns that it lacks."""
+    spark = rows.sparkSession
+    known = spark.table(log_table).columns
+    new = [f for f in rows.schema.fields if f.name not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {log_table} ADD COLUMNS ({', '.join(f'{f.name} {f.dataType.simpleString()}' for f in new)})")
+    rows.select(*spark.table(log_table).columns).write.insertInto(log_table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from formulary.operators import catalog as cat
 from formulary.operators import facts as fx
 from formulary.operators.evaluate import CatalogEvaluation
 from formulary.plans import jobs
+from formulary.plans import queries as q
 from formulary.schema import CATALOG_CSV_HEADER
 from formulary.sources import query_log as ql
 from formulary.sources.catalog_csv import read_equation_csv
@@ -137,17 +139,16 @@ def test_ingest_rerun_leaves_same_tables(spark, scratch):
 
 def test_log_append_adds_status_and_keeps_old_rows(spark, scratch):
     inputs = Inputs(spark, data_root("sf0.001"))
-    log = f"{scratch}/log"
-    inputs.query_log.write.parquet(log)
+    log = ql.create_log(inputs.query_log, f"{scratch}/log-{uuid.uuid4().hex}")
     old = inputs.query_log.count()
     records = jobs.store_summation_sql(inputs, None, dt.date(2024, 9, 30), log)
-    merged = ql.read_log(spark, log)
+    merged = spark.table(log)
     assert "status" in merged.columns
     assert merged.count() == old + records.count()
     assert merged.where(F.col("status").isNull()).count() == old
     assert merged.select("record_id").distinct().count() == merged.count()
     jobs.store_summation_sql(inputs, None, dt.date(2024, 9, 30), log)
-    assert ql.read_log(spark, log).count() == old + 2 * records.count()
+    assert spark.table(log).count() == old + 2 * records.count()
 
 
 def test_csv_reader_keeps_text_exactly(spark, scratch):
@@ -176,3 +177,35 @@ def test_csv_reader_keeps_text_exactly(spark, scratch):
     assert got[3].description == "two\nlines"
     assert got[4].source_file == "two.csv" and got[4].description is None
     assert {r.source_file: r.lines_read for r in counts.collect()} == {"one.csv": 3, "two.csv": 1}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stored_sql_returns_the_computed_sums(spark, scale):
+    root = data_root(scale)
+    got = q.stored_sql_reconciliation(spark, root).collect()
+    status = {r.aggregate_name: r.status for r in q.resolution_status(spark, root).collect()}
+    assert any(r.stored_result for r in got)
+    for r in got:
+        if status[r.aggregate_name] in ("ok", "partial"):
+            assert r.matches, r
+        else:  # such as neg([BX.A]+[BX.B]): its plain sum is stored, but is not the aggregate's value
+            assert r.computed_result is None and r.matches == (r.stored_result is None), r
+
+
+def test_profile_of_csv_files_is_that_of_the_stored_catalog(spark, scratch):
+    # Made-up catalog file: the name is defined twice, and the later line counts.
+    folder = os.path.join(scratch, "catalog")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as fh:
+        fh.write(",".join(CATALOG_CSV_HEADER) + "\nA,,[BX.X],,M\nA,sum,[B.G][BX.X]+[BX.Y],,M\n")
+    (row,) = jobs.profile_catalog_files(spark, [(folder, "one.csv")], f"{scratch}/profile").collect()
+    assert (row.aggregate_name, row.seq, row.box_codes, row.bank_groups) == ("A", 2, ["X", "Y"], ["G"])
+    assert (row.operators, row.execution_order, row.description) == (["+"], "summation", "sum")
+
+
+def test_values_from_stored_cells_equal_those_from_facts(spark, scratch):
+    inputs = Inputs(spark, data_root("sf0.001"))
+    fresh = CatalogEvaluation(inputs.catalog, inputs.mapping, inputs.members, inputs.positions, [dt.date(2024, 9, 30)])
+    stored = fresh.for_dates(fresh.dates)
+    stored.store_cells(f"{scratch}/cells")
+    assert_same_rows(rows_of_spark(stored.catalog_values()), rows_of_spark(fresh.catalog_values()))
