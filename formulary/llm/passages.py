@@ -136,13 +136,18 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for lo, hi, texts in text_slices(batch.column(0)):
             starts, ends = texts.spans(NOT_SPACE[texts.data])
-            words, first_word = texts.hashes(starts, ends), np.searchsorted(texts.row_of(starts), np.arange(texts.rows))
-            contents, sets = [], []
-            for at, places in zip(first_word.tolist(), batch.column(1).slice(lo, hi - lo).to_pylist()):
-                for p in places:
-                    contents.append(p["content"])
-                    sets.append(np.unique(_shingles(words[at + p["first"] : at + p["first"] + p["n"]]).astype(np.uint32)).view(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(contents, pa.int64()), pa.array(sets, pa.list_(pa.int32()))], names=["content", "shingles"])
+            shingles = _shingles(texts.hashes(starts, ends)).astype(np.uint32)
+            first_word = np.searchsorted(texts.row_of(starts), np.arange(texts.rows))
+            places = batch.column(1).slice(lo, hi - lo)
+            content, first, n = places.flatten().flatten()
+            begin = np.repeat(first_word, places.value_lengths().to_numpy()) + first.to_numpy()
+            size = n.to_numpy().astype(np.int64) - SHINGLE_WORDS + 1
+            from_begin = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            # Paragraph number and shingle share one integer, so that all sets are sorted at once.
+            keys = np.unique(np.repeat(np.arange(len(size)), size) << 32 | shingles[np.repeat(begin, size) + from_begin])
+            cuts = np.searchsorted(keys >> 32, np.arange(len(size) + 1)).astype(np.int32)
+            sets = pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys.astype(np.uint32).view(np.int32)))
+            yield pa.RecordBatch.from_arrays([content, sets], names=["content", "shingles"])
 
 
 def _verified_links(rows: DataFrame, matched: DataFrame) -> DataFrame:
