@@ -78,7 +78,7 @@ def paragraphs(texts: Texts) -> tuple[np.ndarray, ...]:
 
 
 _BANDED = "band long, row long, first int, n int, content long, known boolean"
-_MATCHED = "row long, first int, n int, content long, other long"
+_MATCHED = "row long, first int, n int, content long, other long, before long"
 
 
 def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +107,11 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Paragraphs that share their band, from rows sorted by band; ``other`` is the band's first content."""
+    """Paragraphs that share their band, from rows sorted by band and content.
+
+    ``other`` is the band's first content and ``before`` the one that precedes the paragraph's
+    own; where there is none between the two, it equals ``other``.
+    """
     last: tuple | None = None  # the last row so far, and whether it was passed on
     for batch in batches:
         if not batch.num_rows:
@@ -119,16 +123,18 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = np.maximum.accumulate(np.where(head, np.arange(len(band)), -1))
         other = np.where(at >= 0, content[at], last[4] if joined else 0)
         shared = ~head | np.append(~head[1:], False)
+        before = np.concatenate(([last[5] if joined else other[0]], content[:-1]))
+        before = np.where(head | (before == content), other, before)
         if joined and not last[6]:
-            yield _matched(*(np.array([v]) for v in (*last[1:4], last[5], last[4])))
+            yield _matched(*(np.array([v]) for v in (*last[1:4], last[5], last[4], last[4])))
         out = np.flatnonzero(shared | known)
-        yield _matched(row[out], first[out], n[out], content[out], other[out])
+        yield _matched(row[out], first[out], n[out], content[out], other[out], before[out])
         last = (band[-1], row[-1], first[-1], n[-1], other[-1], content[-1], bool(shared[-1] | known[-1]))
 
 
-def _matched(row: np.ndarray, first: np.ndarray, n: np.ndarray, content: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
-    arrays = [pa.array(row.astype(np.int64)), pa.array(first.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(content.astype(np.int64)), pa.array(other.astype(np.int64))]
-    return pa.RecordBatch.from_arrays(arrays, names=["row", "first", "n", "content", "other"])
+def _matched(row: np.ndarray, first: np.ndarray, n: np.ndarray, content: np.ndarray, other: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
+    arrays = [pa.array(row.astype(np.int64)), pa.array(first.astype(np.int32)), pa.array(n.astype(np.int32)), *(pa.array(c.astype(np.int64)) for c in (content, other, before))]
+    return pa.RecordBatch.from_arrays(arrays, names=["row", "first", "n", "content", "other", "before"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +158,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _verified_links(rows: DataFrame, matched: DataFrame) -> DataFrame:
     """Links between different contents whose shingles have the wanted Jaccard similarity."""
-    pairs = stored(matched.where("content != other").select("content", "other").distinct(), "pairs")
+    compared = matched.select("content", F.explode(F.array_distinct(F.array("other", "before"))).alias("other"))
+    pairs = stored(compared.where("content != other").distinct(), "pairs")
     ends = pairs.select("content").union(pairs.select("other")).distinct()
     places = matched.join(ends, "content", "left_semi").groupBy("content").agg(F.min(F.struct("row", "first", "n")).alias("p"))
     by_row = places.groupBy(F.col("p.row").alias("row")).agg(F.collect_list(F.struct("content", "p.first", "p.n")).alias("places"))
@@ -172,7 +179,7 @@ def repeated_passages(rows: DataFrame) -> DataFrame:
     wording that repeats only within one text is left alone.
     """
     banded = rows.select("row", "text").mapInArrow(_band_rows, _BANDED)
-    matched = stored(banded.repartition("band").sortWithinPartitions("band").mapInArrow(_matches, _MATCHED), "matched")
+    matched = stored(banded.repartition("band").sortWithinPartitions("band", "content").mapInArrow(_matches, _MATCHED), "matched")
     roots = connected_components(_verified_links(rows, matched)).withColumnRenamed("node", "content")
     found = matched.select("row", "first", "n", "content").distinct().join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
     spread = found.groupBy("root").agg(F.min("row").alias("kept_row"), F.max("row").alias("last_row")).where("kept_row != last_row")

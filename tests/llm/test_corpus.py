@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from formulary.llm import decontaminate, licences, passages, quality_model, quality_rules, segmentation, simhash, toxicity, warc
@@ -152,3 +153,32 @@ def test_segmentations_are_distinct_and_drawn_by_probability(odd):
         assert abs(sum(tuple(d[0][0]) == pieces for d in draws) / 20_000 - p) < 5 * math.sqrt(p / 20_000)
     assert abs(np.mean([sum(math.exp(log - inclusion) for _, log, inclusion in d) for d in draws]) - 1) < 0.02
     assert all(r.restored for r in segmentation.encode_samples(odd, order.tokenizer_file("piece_bpe_32k.model")).collect())
+
+
+def test_shingle_sets_equal_those_of_each_paragraph_alone():
+    texts = ["a b c d e f g a b c d e f g h", "", "é ü x  y\nz q w e r t"]
+    places = [[(1, 0, 15), (2, 3, 7)], [], [(3, 1, 6)]]
+    kind = pa.list_(pa.struct([("content", pa.int64()), ("first", pa.int32()), ("n", pa.int32())]))
+    rows = [[dict(zip(("content", "first", "n"), p)) for p in own] for own in places]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array(rows, kind)], names=["text", "places"])
+    (found,) = passages._shingle_sets(iter([batch]))
+    assert found["content"].to_pylist() == [1, 2, 3]
+    for (text, (_, first, n)), got in zip(((t, p) for t, own in zip(texts, places) for p in own), found["shingles"].to_pylist()):
+        words = text.split()[first : first + n]
+        alone = pa.RecordBatch.from_arrays([pa.array([" ".join(words)]), pa.array([[{"content": 0, "first": 0, "n": n}]], kind)], names=["text", "places"])
+        assert got == next(passages._shingle_sets(iter([alone])))["shingles"].to_pylist()[0]
+        assert len(got) == len({tuple(words[k : k + 5]) for k in range(n - 4)})
+
+
+def test_contents_of_a_band_are_compared_with_its_first_and_the_one_before():
+    rows = [(1, 10, 5), (1, 11, 5), (1, 12, 6), (1, 13, 7), (2, 14, 5), (3, 15, 8), (3, 16, 9)]
+    for size in (1, 2, 3, 7):  # bands may go on over several batches
+        batches = []
+        for at in range(0, len(rows), size):
+            band, row, content = zip(*rows[at : at + size])
+            same = [0] * len(band)
+            batches.append(pa.RecordBatch.from_arrays(
+                [pa.array(band, pa.int64()), pa.array(row, pa.int64()), pa.array(same, pa.int32()), pa.array(same, pa.int32()), pa.array(content, pa.int64()), pa.array([False] * len(band))],
+                names=["band", "row", "first", "n", "content", "known"]))
+        out = sorted((r["row"], r["content"], r["other"], r["before"]) for b in passages._matches(iter(batches)) for r in b.to_pylist())
+        assert out == [(10, 5, 5, 5), (11, 5, 5, 5), (12, 6, 5, 5), (13, 7, 5, 6), (15, 8, 8, 8), (16, 9, 8, 8)]
