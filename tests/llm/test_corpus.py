@@ -170,15 +170,22 @@ def test_shingle_sets_equal_those_of_each_paragraph_alone():
         assert len(got) == len({tuple(words[k : k + 5]) for k in range(n - 4)})
 
 
-def test_contents_of_a_band_are_compared_with_its_first_and_the_one_before():
-    rows = [(1, 10, 5), (1, 11, 5), (1, 12, 6), (1, 13, 7), (2, 14, 5), (3, 15, 8), (3, 16, 9)]
-    for size in (1, 2, 3, 7):  # bands may go on over several batches
-        batches = []
-        for at in range(0, len(rows), size):
-            band, row, content = zip(*rows[at : at + size])
-            same = [0] * len(band)
-            batches.append(pa.RecordBatch.from_arrays(
-                [pa.array(band, pa.int64()), pa.array(row, pa.int64()), pa.array(same, pa.int32()), pa.array(same, pa.int32()), pa.array(content, pa.int64()), pa.array([False] * len(band))],
-                names=["band", "row", "first", "n", "content", "known"]))
-        out = sorted((r["row"], r["content"], r["other"], r["before"]) for b in passages._matches(iter(batches)) for r in b.to_pylist())
-        assert out == [(10, 5, 5, 5), (11, 5, 5, 5), (12, 6, 5, 5), (13, 7, 5, 6), (15, 8, 8, 8), (16, 9, 8, 8)]
+def removed_words(spark, texts):
+    """Words cut from each text, by its number."""
+    found = passages.find_repeated_passages(spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(texts)], SCHEMA).coalesce(1)).collect()
+    return {i: sum(r.n_words for r in found if r.doc_id == i and r.removed) for i in range(len(texts))}
+
+
+def around(passage):
+    return f"{prose(40)} {passage} {prose(40)}"
+
+
+def test_near_repeats_are_found_wherever_a_word_differs(spark):
+    texts = []
+    for i in range(60):
+        words = prose(60).split()
+        texts.append(around(" ".join(words)))
+        words[i] = "changed"
+        texts.append(around(" ".join(words)))
+    cut = removed_words(spark, texts)
+    assert all(28 <= cut[i] <= 62 for i in range(1, 120, 2)) and not any(cut[i] for i in range(0, 120, 2))
