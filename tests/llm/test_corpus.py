@@ -189,3 +189,4 @@ def test_near_repeats_are_found_wherever_a_word_differs(spark):
         texts.append(around(" ".join(words)))
     cut = removed_words(spark, texts)
     assert all(28 <= cut[i] <= 62 for i in range(1, 120, 2)) and not any(cut[i] for i in range(0, 120, 2))
+    assert min(cut[i] for i in range(51, 71, 2)) >= 46  # a word in the middle does not split the passage
