@@ -190,3 +190,13 @@ def test_near_repeats_are_found_wherever_a_word_differs(spark):
     cut = removed_words(spark, texts)
     assert all(28 <= cut[i] <= 62 for i in range(1, 120, 2)) and not any(cut[i] for i in range(0, 120, 2))
     assert min(cut[i] for i in range(51, 71, 2)) >= 46  # a word in the middle does not split the passage
+
+
+def test_alike_variants_of_a_common_passage_are_all_linked(spark):
+    common = prose(14)
+    texts = []
+    for _ in range(40):  # all share a few words, but only two at a time are alike
+        own = f"{prose(25)} {common} {prose(25)}"
+        texts += [around(own), around(own.replace(common, common + " more"))]
+    cut = removed_words(spark, texts)
+    assert all(cut[i] >= 46 for i in range(1, 80, 2)) and not any(cut[i] for i in range(0, 80, 2))
