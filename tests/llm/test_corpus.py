@@ -200,3 +200,13 @@ def test_alike_variants_of_a_common_passage_are_all_linked(spark):
         texts += [around(own), around(own.replace(common, common + " more"))]
     cut = removed_words(spark, texts)
     assert all(cut[i] >= 46 for i in range(1, 80, 2)) and not any(cut[i] for i in range(0, 80, 2))
+
+
+def test_repeats_of_few_distinct_words_are_found(spark):
+    texts = []
+    for _ in range(40):
+        few = " ".join(RNG.choices(RNG.sample(WORDS, 4), k=50))
+        texts += [around(few), around(few)]
+    texts += [around("same " * 60), around("same " * 60)]
+    cut = removed_words(spark, texts)
+    assert all(cut[i] >= 36 for i in range(1, 82, 2)) and not any(cut[i] for i in range(0, 82, 2))
