@@ -1,6 +1,7 @@
 """Find licence notices in documents by how well known notices help to compress them.
 
-Sentences with a licence term are candidates.  Each is compressed alone and with every
+Sentences with a licence term are candidates, with the lines and sentences around them as far
+as a known notice goes on there.  Each is compressed alone and with every
 known notice as a raw dictionary; the notices that save most come first.  A saving
 only shows likeness, and notices of one family differ in a word or a number.  So the best
 notices are compared word by word, and the differences decide.
@@ -52,11 +53,26 @@ def _words(text: str) -> list[str]:
     return [w.lower() for w in WORD.findall(text)]
 
 
+def _compared(notice: list[str], words: list[str]) -> tuple[int, int, int] | None:
+    """Words that differ, first and last word of the notice in ``words``; None if it is not confirmed there."""
+    parts = SequenceMatcher(None, notice, words, autojunk=False).get_opcodes()
+    equal = [p for p in parts if p[0] == "equal"]
+    missing = [w for kind, a, b, _, _ in parts if kind != "equal" for w in notice[a:b]]
+    inside = [w for kind, a, _, c, d in parts if kind != "equal" and 0 < a < len(notice) for w in words[c:d]]
+    most = MAX_MISSING * len(notice)
+    if not equal or len(missing) > most or len(inside) > most or any(w.isdigit() or len(w) <= 2 for w in missing + inside):
+        return None
+    return len(missing) + len(inside), equal[0][3], equal[-1][4] - 1
+
+
 class NoticeRanker:
     """Known notices, ready as dictionaries."""
 
     def __init__(self, notices: tuple[tuple[str, str, str], ...] = NOTICES):
         self.notices = [(name, kind, _words(text)) for name, kind, text in notices]
+        self.distinct = [set(words) for _, _, words in self.notices]
+        #: Characters on each side of a term that may belong to its notice, with room for indents and comment signs.
+        self.reach = 4 * max(len(text) for _, _, text in notices)
         self.alone = zstandard.ZstdCompressor(level=19, write_content_size=False)
         self.helped = [
             zstandard.ZstdCompressor(level=19, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
@@ -76,20 +92,31 @@ class NoticeRanker:
         found = []
         for i in order[:COMPARED]:
             name, kind, notice = self.notices[i]
-            parts = [p for p in SequenceMatcher(None, notice, words, autojunk=False).get_opcodes() if p[0] != "equal"]
-            missing = [w for _, a, b, _, _ in parts for w in notice[a:b]]
-            inside = [w for _, a, _, c, d in parts if 0 < a < len(notice) for w in words[c:d]]
-            if len(missing) <= MAX_MISSING * len(notice) and len(inside) <= MAX_MISSING * len(notice) and not any(w.isdigit() or len(w) <= 2 for w in missing + inside):
-                found.append((len(missing) + len(inside), -len(notice), name, kind, saving[i]))
+            same = _compared(notice, words)
+            if same:
+                found.append((same[0], -len(notice), name, kind, saving[i]))
         if found:
             differ, _, name, kind, best = min(found)
             return name, kind, best, differ
         return None, None, saving[order[0]], len(words)
 
+    def around(self, text: str, at: int, done: int) -> tuple[int, int]:
+        """Start and end of the sentences and lines that hold the notice at ``at``, none of them before ``done``."""
+        places = list(WORD.finditer(text, max(done, at - self.reach), at + self.reach))
+        words = [m.group().lower() for m in places]
+        known, longest, span = set(words), 0, (at, at)
+        for (_, _, notice), distinct in zip(self.notices, self.distinct):
+            if len(notice) > longest and len(distinct - known) <= MAX_MISSING * len(notice):
+                same = _compared(notice, words)
+                if same and places[same[1]].start() <= at < places[same[2]].end():
+                    longest, span = len(notice), (places[same[1]].start(), places[same[2]].start())
+        return max(done, _sentence_around(text, span[0])[0]), _sentence_around(text, span[1])[1]
+
 
 def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per sentence with a licence term, with the notice it carries if one is confirmed.
 
+    A notice that goes on over several lines or sentences gives one row.
     ``start`` counts characters from zero.  Texts without such a sentence, NULL and empty
     ones too, give no row.  Repeated rows give their notices each.
     """
@@ -104,7 +131,7 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
                 for term in TERMS.finditer(content):
                     if term.start() < done:
                         continue
-                    sentence = _sentence_around(content, term.start())
+                    sentence = ranker.around(content, term.start(), done)
                     done = sentence[1]
                     notice = content[sentence[0] : sentence[1]]
                     if notice not in known:

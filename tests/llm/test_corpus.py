@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -117,6 +118,15 @@ def test_notices_differ_by_a_word(spark, odd):
     assert licences.scan_licences(odd).count() == 0
 
 
+def test_every_notice_confirms_itself_on_one_line_and_wrapped(spark):
+    docs = []
+    for i, (_, _, text) in enumerate(licences.NOTICES):
+        for k, width in enumerate((1000, 60, 25)):
+            docs.append((3 * i + k, "A tool for maps.\n\n * " + "\n * ".join(textwrap.wrap(text, width)) + "\n\nIt draws them.", "", ""))
+    found = [(r.doc_id, r.licence) for r in licences.scan_licences(spark.createDataFrame(docs, SCHEMA)).collect()]
+    assert sorted(found, key=str) == sorted(((3 * i + k, name) for i, (name, _, _) in enumerate(licences.NOTICES) for k in range(3)), key=str)
+
+
 def test_models_learn_and_score_every_row(spark, odd):
     rows, labels = [], []
     for i in range(240):
