@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formulary.llm import decontaminate, licences, passages, quality_model, quality_rules, segmentation, simhash, toxicity, warc
+from formulary.llm import decontaminate, licences, passages, prefix_trie, quality_model, quality_rules, segmentation, simhash, toxicity, warc
 from formulary.llm import training_order as order
 from formulary.llm.storage import table
 from formulary.session import fresh_subdir
@@ -65,3 +65,8 @@ def training_order(spark: SparkSession, root: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
     """Two distinct random segmentations of every document."""
     return segmentation.encode_samples(table(spark, root, "documents"), order.tokenizer_file("piece_bpe_32k.model"))
+
+
+def conversation_prefix_trie(spark: SparkSession, root: str) -> DataFrame:
+    """Trie of all conversations' openings, which neighbours in groups of five ids partly share."""
+    return prefix_trie.prefix_trie(table(spark, root, "conversations"), group_size=5)
