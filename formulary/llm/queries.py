@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formulary.llm import decontaminate, licences, passages, prefix_trie, quality_model, quality_rules, segmentation, simhash, toxicity, warc
+from formulary.llm import collocations, decontaminate, licences, passages, prefix_trie, quality_model, quality_rules, segmentation, shingle_join, simhash, toxicity, warc
 from formulary.llm import training_order as order
 from formulary.llm.storage import table
 from formulary.session import fresh_subdir
@@ -70,3 +70,13 @@ def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
 def conversation_prefix_trie(spark: SparkSession, root: str) -> DataFrame:
     """Trie of all conversations' openings, which neighbours in groups of five ids partly share."""
     return prefix_trie.prefix_trie(table(spark, root, "conversations"), group_size=5)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of two to four words in each language of the documents."""
+    return collocations.collocations(table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by nearly equal sets of four-word shingles."""
+    return shingle_join.similar_documents(table(spark, root, "documents"))
