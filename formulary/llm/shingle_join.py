@@ -304,6 +304,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     known = sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
     units = _blocks(stored(groups.join(known, "set_id"), "groups"), percent).select("unit", "set_id", F.col("doc_id").alias("known_id"))
+    # Stored first, so that its size is known when Spark chooses how to join it with the texts.
+    units = stored(units, "units")
     texts = rows.join(units, F.col("doc_id").eqNullSafe(F.col("known_id"))).select("unit", "set_id", "text")
     links = texts.groupBy("unit").applyInArrow(_join_block(shingle_words, percent), "a long, b long")
 
