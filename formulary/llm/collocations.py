@@ -27,7 +27,9 @@ from formulary.session import fresh_subdir
 LONGEST = 4
 SHARDS = 3
 #: Entries of the array that says when phrases reached the threshold, a byte each.
-SLOTS = 1 << 22
+SLOTS = 1 << 24
+#: By how many bits a phrase's number is shifted to find its entry there, and in the array that rules out chance matches.
+SHIFT, SECOND_SHIFT = 2, 32
 NEVER = 255
 SLICE_BYTES = 1 << 20
 #: Words that are looked at together when a shard is scanned.
@@ -76,8 +78,14 @@ def _phrases(words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
-def _slot(phrase: np.ndarray, slots: int) -> np.ndarray:
-    return (mix(phrase) & np.uint64(slots - 1)).astype(np.int64)
+def _slot(phrase: np.ndarray, shift: int, slots: int) -> np.ndarray:
+    return (phrase >> np.uint64(shift) & np.uint64(slots - 1)).astype(np.int64)
+
+
+def _slots_of(counts: DataFrame, shift: int) -> np.ndarray:
+    """The distinct entries of some phrases; there are no more than the array has."""
+    slot = F.shiftrightunsigned("phrase", shift).bitwiseAND(F.lit(SLOTS - 1)).cast("int")
+    return counts.select(slot.alias("slot")).distinct().toArrow().column(0).to_numpy()
 
 
 def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,34 +128,31 @@ def _counts(step: int, reached: np.ndarray):
                     found, first, n = np.unique(phrase[at[now]], return_index=True, return_counts=True)
                     if len(found):
                         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(start[now][first]), pa.array(n)], names=["phrase", "start", "n"])
-                    shorter = reached[_slot(phrase, len(reached))].astype(np.int16)
+                    shorter = reached[_slot(phrase, SHIFT, len(reached))].astype(np.int16)
 
     return run
 
 
-def frequent_phrases(shards: DataFrame, min_count: int) -> tuple[DataFrame, np.ndarray]:
-    """Exact counts of all phrases found ``min_count`` times (phrase, n), and the array of their entries."""
+def frequent_phrases(shards: DataFrame, min_count: int) -> DataFrame:
+    """Exact counts of all phrases found ``min_count`` times: columns ``phrase`` and ``n``."""
     reached = np.full(SLOTS, NEVER, dtype=np.uint8)
     counts, step, last = None, 0, -1
     # Phrases that start after step ``last`` are complete after ``SHARDS`` more steps.
     while step <= last + SHARDS:
-        scan = shards.where(F.col("shard") == step % SHARDS).select("words").mapInArrow(_counts(step, reached), "phrase long, start short, n long")
-        rows = scan.withColumn("before", F.lit(0).cast("long"))
-        if counts is not None:
-            rows = rows.union(counts.select("phrase", "start", "n", F.col("n").alias("before")))
-        sums = rows.groupBy("phrase").agg(F.max("start").alias("start"), F.sum("n").alias("n"), F.sum("before").alias("before"))
+        rows = shards.where(F.col("shard") == step % SHARDS).select("words").mapInArrow(_counts(step, reached), "phrase long, start short, n long")
+        rows = rows if counts is None else rows.union(counts)
+        sums = rows.groupBy("phrase").agg(F.max("start").alias("start"), F.sum("n").alias("n"))
         counts = stored(sums.where((F.col("n") >= min_count) | (F.col("start") + SHARDS - 1 > step)), "phrase_counts")
-        new = counts.where((F.col("n") >= min_count) & (F.col("before") < min_count)).select("phrase").toArrow().column(0).to_numpy().view(np.uint64)
-        slots = _slot(new, SLOTS)
-        longer = reached[slots[new % np.uint64(LONGEST) < LONGEST - 1]] == NEVER
-        reached[slots] = np.minimum(reached[slots], step)
-        last = step if longer.any() else last
+        slots = _slots_of(counts.where((F.col("n") >= min_count) & (F.col("phrase").bitwiseAND(F.lit(LONGEST - 1)) < LONGEST - 1)), SHIFT)
+        new = slots[reached[slots] == NEVER]
+        if len(new):
+            reached[new], last = step, step
         step += 1
-    return counts.select("phrase", "n"), reached
+    return counts.select("phrase", "n")
 
 
-def _spelled(wanted: np.ndarray):
-    """Text and parts of phrases that may be frequent, each once for a task."""
+def _spelled(first_wanted: np.ndarray, second_wanted: np.ndarray):
+    """Text and parts of the phrases with entries in both arrays, each once for a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, dtype=np.uint64)
@@ -159,7 +164,8 @@ def _spelled(wanted: np.ndarray):
                 for k in range(1, LONGEST):
                     phrase, whole = phrases[k]
                     at = np.flatnonzero(whole)
-                    at = at[wanted[_slot(phrase[at], len(wanted))]]
+                    for wanted, shift in ((first_wanted, SHIFT), (second_wanted, SECOND_SHIFT)):
+                        at = at[wanted[_slot(phrase[at], shift, len(wanted))]]
                     found, first = np.unique(phrase[at], return_index=True)
                     new = ~np.isin(found, seen)
                     at = at[first[new]]
@@ -207,10 +213,13 @@ def collocations(docs: DataFrame, min_count: int = 30, most: int = 2_000, covere
     dealt = rows.mapInArrow(_word_rows, "lang string, n_words long, words binary").withColumn("shard", F.monotonically_increasing_id() % SHARDS)
     dealt.write.option("compression", "zstd").partitionBy("shard").parquet(path)
     shards = docs.sparkSession.read.schema("lang string, n_words long, words binary, shard int").parquet(path)
-    counts, reached = frequent_phrases(shards, min_count)
+    counts = frequent_phrases(shards, min_count)
     totals = shards.groupBy("lang").agg(F.sum("n_words").alias("total"))
 
-    spelled = rows.mapInArrow(_spelled(reached != NEVER), "lang string, phrase long, text string, firsts array<long>, rests array<long>, inner array<long>")
+    wanted = np.zeros((2, SLOTS), dtype=bool)
+    for flags, shift in zip(wanted, (SHIFT, SECOND_SHIFT)):
+        flags[_slots_of(counts.where(F.col("phrase").bitwiseAND(F.lit(LONGEST - 1)) > 0), shift)] = True
+    spelled = rows.mapInArrow(_spelled(*wanted), "lang string, phrase long, text string, firsts array<long>, rests array<long>, inner array<long>")
     spelled = spelled.groupBy("phrase").agg(*(F.first(c).alias(c) for c in ("lang", "text", "firsts", "rests", "inner")))
     found = stored(spelled.join(counts, "phrase").withColumnRenamed("n", "a"), "phrases")
 
