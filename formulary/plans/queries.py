@@ -19,11 +19,12 @@ from formulary.operators import profile as pf
 from formulary.operators import resolve as rs
 from formulary.operators import sqltext as st
 from formulary.operators import tokens as tk
+from formulary.operators.conditions import audit_queries
 from formulary.operators.evaluate import CatalogEvaluation
 from formulary.operators.matching import select_boxes
 from formulary.plans import jobs
 from formulary.schema import DIMENSIONS, QUERY_LOG_SCHEMA
-from formulary.session import fresh_subdir
+from formulary.session import fresh_subdir, shared_dir
 from formulary.sources import query_log as ql
 from formulary.sources.inventory import schema_inventory as inventory_of
 from formulary.sources.tables import Inputs
@@ -150,6 +151,13 @@ def latest_query_records(spark: SparkSession, root: str) -> DataFrame:
     return ql.latest_query_records(Inputs(spark, root).query_log)
 
 
+def audit_query_log(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every stored query returns the value its equation profile calls for."""
+    i = Inputs(spark, root)
+    shared_dir(spark)
+    return audit_queries(i.query_log, fx.facts(i.positions), i.mapping, i.members)
+
+
 def bank_group_overlap(spark: SparkSession, root: str) -> DataFrame:
     return rs.bank_group_overlap(Inputs(spark, root).members)
 
