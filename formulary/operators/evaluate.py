@@ -49,6 +49,23 @@ def _signed(sign_col: str, value: F.Column) -> F.Column:
     return F.when(F.col(sign_col) == "-", -value).otherwise(value)
 
 
+def term_sums(box_cells: DataFrame, *keys: str, **totals: str) -> DataFrame:
+    """Sums of (cell, box) pairs per (box, bank group, date) and further keys.
+
+    A cell counts for every group of its bank and for the NULL group, which means all
+    banks.  ``totals`` names the result columns and the columns that they sum.
+    """
+    groups = F.concat(
+        F.array(F.lit(None).cast("string")),
+        F.coalesce(F.col("bank_groups_of_bank"), F.array().cast("array<string>")),
+    )
+    return (
+        box_cells.select("box_code", "reporting_date", *keys, *totals.values(), F.explode(groups).alias("bank_group"))
+        .groupBy("box_code", "bank_group", "reporting_date", *keys)
+        .agg(*[F.sum(column).cast(RESULT_AMOUNT).alias(name) for name, column in totals.items()])
+    )
+
+
 @dataclass
 class CatalogEvaluation:
     """Shared frames of one evaluation run.
@@ -92,6 +109,12 @@ class CatalogEvaluation:
                 other.__dict__[name] = self.__dict__[name]
         return other
 
+    def with_term_values(self, values: DataFrame, dates: DataFrame) -> "CatalogEvaluation":
+        """The same catalog evaluated on given box values (as in :attr:`term_values`) and dates."""
+        other = self.for_dates(self.dates)
+        other.__dict__.update(term_values=values, date_list=dates)
+        return other
+
     @cached_property
     def status(self) -> DataFrame:
         """Latest definitions with profile and status."""
@@ -173,17 +196,7 @@ class CatalogEvaluation:
     @cached_property
     def term_values(self) -> DataFrame:
         """Box value per (box, bank group, date); a NULL group means all banks."""
-        groups = F.concat(
-            F.array(F.lit(None).cast("string")),
-            F.coalesce(F.col("bank_groups_of_bank"), F.array().cast("array<string>")),
-        )
-        return (
-            self.box_cells.select("box_code", "reporting_date", "cell_total", "fact_count",
-                                  F.explode(groups).alias("bank_group"))
-            .groupBy("box_code", "bank_group", "reporting_date")
-            .agg(F.sum("cell_total").cast(RESULT_AMOUNT).alias("box_value"),
-                 F.sum("fact_count").alias("fact_count"))
-        )
+        return term_sums(self.box_cells, box_value="cell_total")
 
     @cached_property
     def box_bank_values(self) -> DataFrame:
@@ -358,15 +371,13 @@ class CatalogEvaluation:
             "status",
         )
 
-    def nested_group_values(self) -> DataFrame:
-        """Values of formulas whose groups nest or hold constants and products.
+    def _nested_formulas(self) -> tuple[DataFrame, DataFrame]:
+        """Formulas with nested or mixed groups, and their symbols.
 
         Covers the latest definitions that are unsupported only for their
         groups: every box mapped, no flow tag, and the text a well-built
         formula of numbers, box terms, ``+ - * /``, signs and parentheses of
-        any depth.  Each formula's symbols are joined to the box values of
-        every evaluated date and folded innermost group first (see
-        :func:`fold_formula`).  ``depth`` is the deepest nesting.
+        any depth.
         """
         rows = self.status.where(
             (F.col("status") == "unsupported")
@@ -385,35 +396,55 @@ class CatalogEvaluation:
             F.when(~is_box & F.col("token").rlike("^[0-9]"), F.col("token").cast("double")).alias("constant"),
             F.when(is_box, eq.term_bank_group(F.col("token"))).alias("bank_group"),
             F.when(is_box, eq.term_box_code(F.col("token"))).alias("box_code"),
-        ).crossJoin(self.date_list)
-        v = self.term_values.select(
-            F.col("box_code").alias("_v_box"), F.col("bank_group").alias("_v_group"),
-            F.col("reporting_date").alias("_v_date"), "box_value",
-        )
-        cond = (
-            (symbols["box_code"] == v["_v_box"])
-            & symbols["bank_group"].eqNullSafe(v["_v_group"])
-            & (symbols["reporting_date"] == v["_v_date"])
         )
+        return rows, symbols
+
+    def _folded_formulas(self, symbols: DataFrame, grid: DataFrame, values: DataFrame) -> DataFrame:
+        """The value of each formula for each row of ``grid``, whose columns ``values`` has as well."""
+        keys = grid.columns
+        v = values.select(F.col("box_code").alias("_v_box"), F.col("bank_group").alias("_v_group"),
+                          *[F.col(k).alias("_v_" + k) for k in keys], "box_value")
+        symbols = symbols.crossJoin(grid)
+        cond = (symbols["box_code"] == v["_v_box"]) & symbols["bank_group"].eqNullSafe(v["_v_group"])
+        for k in keys:
+            cond = cond & (symbols[k] == v["_v_" + k])
         valued = symbols.join(v, cond, "left").select(
-            "aggregate_name", "reporting_date", "token_index", "symbol",
+            "aggregate_name", *keys, "token_index", "symbol",
             F.when(F.col("box_code").isNotNull(), F.coalesce(F.col("box_value").cast("double"), F.lit(0.0)))
             .otherwise(F.col("constant")).alias("value"),
         )
-        folded = valued.groupBy("aggregate_name", "reporting_date").agg(
+        return valued.groupBy("aggregate_name", *keys).agg(
             F.array_sort(F.collect_list(F.struct("token_index", "symbol", "value"))).alias("_s")
         ).select(
             "aggregate_name",
-            "reporting_date",
+            *keys,
             fold_formula(F.transform("_s", lambda x: F.struct(x["symbol"].alias("symbol"), x["value"].alias("value"))))
-            .alias("aggregate_result"),
+            .cast("double").alias("aggregate_result"),
         )
+
+    def nested_group_values(self) -> DataFrame:
+        """Values of formulas whose groups nest or hold constants and products.
+
+        Each formula's symbols are joined to the box values of every evaluated date
+        and folded innermost group first (see :func:`fold_formula`).  ``depth`` is the
+        deepest nesting.
+        """
+        rows, symbols = self._nested_formulas()
+        folded = self._folded_formulas(symbols, self.date_list, self.term_values)
         out = self._single_date_rows(rows).join(folded, ["aggregate_name", "reporting_date"], "left")
-        return out.select(
-            "aggregate_name",
-            "reporting_date",
-            F.col("aggregate_result").cast("double").alias("aggregate_result"),
-            eq.nesting_depth(F.col("equation")).alias("depth"),
+        return out.select("aggregate_name", "reporting_date", "aggregate_result", eq.nesting_depth(F.col("equation")).alias("depth"))
+
+    def nested_group_values_by_bank_group(self) -> DataFrame:
+        """As :meth:`nested_group_values`, for the banks of every bank group.
+
+        A term that names a group of its own counts the banks that are in both.
+        """
+        _, symbols = self._nested_formulas()
+        pairs = self.members.select(F.col("bank_group").alias("member_group"), "bank").distinct()
+        values = term_sums(self.box_bank_values.join(pairs, "bank"), "member_group", box_value="box_value")
+        grid = self.date_list.crossJoin(pairs.select("member_group").distinct())
+        return self._folded_formulas(symbols, grid, values).select(
+            "aggregate_name", F.col("member_group").alias("bank_group"), "reporting_date", "aggregate_result"
         )
 
     def term_contributions(self) -> DataFrame:

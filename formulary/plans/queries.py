@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formulary.operators import catalog as cat
+from formulary.operators import comparisons as cmp
 from formulary.operators import facts as fx
 from formulary.operators import profile as pf
 from formulary.operators import resolve as rs
@@ -32,6 +33,9 @@ from formulary.sources.tables import Inputs
 # Reporting date evaluated by the single-date queries: a month end, as all
 # reporting dates are.
 DEFAULT_REPORTING_DATE = dt.date(2024, 9, 30)
+# Date that the reporting date is compared with, and banks listed for each aggregate.
+DEFAULT_PREVIOUS_DATE = dt.date(2024, 8, 31)
+DEFAULT_DRIVERS = 5
 # Days after the reporting date beyond which a fact counts as late.
 DEFAULT_LATE_DAYS = 60
 # Catalog lines kept by the capped catalog read.
@@ -40,6 +44,7 @@ DEFAULT_CATALOG_LIMIT = 100
 
 def _evaluation(spark: SparkSession, root: str, dates=(DEFAULT_REPORTING_DATE,)) -> CatalogEvaluation:
     i = Inputs(spark, root)
+    shared_dir(spark)
     return CatalogEvaluation(i.catalog, i.mapping, i.members, i.positions,
                              None if dates is None else list(dates))
 
@@ -284,6 +289,39 @@ def nested_group_values(spark: SparkSession, root: str) -> DataFrame:
     return _evaluation(spark, root).nested_group_values()
 
 
+def nested_group_values_by_bank_group(spark: SparkSession, root: str) -> DataFrame:
+    """Values of formulas with nested groups for the banks of every bank group."""
+    return _evaluation(spark, root).nested_group_values_by_bank_group()
+
+
+def equivalent_definitions(spark: SparkSession, root: str) -> DataFrame:
+    """Aggregates that are defined twice under different names."""
+    return cmp.equivalent_definitions(_evaluation(spark, root))
+
+
+def movement_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """The banks that moved each aggregate most since the previous date."""
+    ev = _evaluation(spark, root, (DEFAULT_PREVIOUS_DATE, DEFAULT_REPORTING_DATE))
+    return cmp.movement_drivers(ev, DEFAULT_PREVIOUS_DATE, DEFAULT_REPORTING_DATE, DEFAULT_DRIVERS)
+
+
+def catalog_load_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What each catalog file does to the values on the reporting date."""
+    i = Inputs(spark, root)
+    shared_dir(spark)
+    return cmp.catalog_load_impact(i.catalog, i.mapping, i.members, i.positions, DEFAULT_REPORTING_DATE)
+
+
+def flash_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How far late facts revise every aggregate on every date."""
+    return cmp.flash_revisions(_evaluation(spark, root, None), DEFAULT_LATE_DAYS)
+
+
+def boxes_counted_twice(spark: SparkSession, root: str) -> DataFrame:
+    """Sums that hold a total and one of its parts, with the amount counted twice."""
+    return cmp.boxes_counted_twice(_evaluation(spark, root))
+
+
 def term_contributions(spark: SparkSession, root: str) -> DataFrame:
     return _evaluation(spark, root).term_contributions()
 
