@@ -71,10 +71,15 @@ def create_log(records: DataFrame, path: str) -> str:
 
 
 def append_records(log_table: str, rows: DataFrame) -> None:
-    """Append rows to the log table, which first gains the columns that it lacks."""
+    """Append rows to the log table, which first gains the columns that it lacks.
+
+    Columns that only the table has are NULL in the new rows.
+    """
     spark = rows.sparkSession
     known = spark.table(log_table).columns
     new = [f for f in rows.schema.fields if f.name not in known]
     if new:
         spark.sql(f"ALTER TABLE {log_table} ADD COLUMNS ({', '.join(f'{f.name} {f.dataType.simpleString()}' for f in new)})")
-    rows.select(*spark.table(log_table).columns).write.insertInto(log_table)
+    table = spark.table(log_table)
+    columns = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema]
+    rows.select(*columns).write.insertInto(log_table)
