@@ -1,42 +1,20 @@
-"""Run stored summation SQL against the facts and compare with computed values."""
+"""Compare what stored summation SQL returns with computed values."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formulary.operators.conditions import condition_id, condition_sums, read_conditions
 from formulary.schema import RESULT_AMOUNT
 
-# Stored statements run per Spark query; each becomes one branch of a UNION ALL.
-STATEMENTS_PER_QUERY = 100
 
-
-def run_stored_sql(spark: SparkSession, records: DataFrame, facts: DataFrame, view: str,
-                   per_query: int = STATEMENTS_PER_QUERY) -> DataFrame:
-    """The single value each record's ``sql_query`` returns over ``facts``.
-
-    ``facts`` is registered as the temporary view ``view``, which the statements
-    read.  Every statement scans it, so it should be a stored table of no more
-    than the dates they ask for.  The statements are batched into UNION ALL
-    queries; their list is the catalog's, not the facts', so it is bounded.
-    """
-    facts.createOrReplaceTempView(view)
-    todo = [(r.aggregate_name, r.sql_query) for r in
-            records.where(F.col("sql_query").isNotNull()).select("aggregate_name", "sql_query").collect()]
-    parts = []
-    for i in range(0, len(todo), per_query):
-        branches = [
-            "SELECT {name} AS aggregate_name, CAST(aggregate_result AS DECIMAL(38, 2)) AS stored_result FROM ({sql}) AS s"
-            .format(name="'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'", sql=sql)
-            for name, sql in todo[i:i + per_query]
-        ]
-        parts.append(spark.sql("\nUNION ALL\n".join(branches)))
-    if not parts:
-        return spark.createDataFrame([], "aggregate_name string, stored_result decimal(38,2)")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def stored_results(records: DataFrame, facts: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The value that each record's ``sql_query`` returns over ``facts``, all answered by one join."""
+    read = read_conditions(records).checkpoint()
+    sums = condition_sums(facts, read, mapping)
+    results = read.select("sql_query", condition_id().alias("condition_id")).join(sums, "condition_id")
+    return records.where("sql_query IS NOT NULL").join(results, "sql_query", "left").select("aggregate_name", F.col("total").alias("stored_result"))
 
 
 def reconcile(stored: DataFrame, computed: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from formulary.operators import tokens as tk
 from formulary.operators.conditions import audit_queries
 from formulary.operators.evaluate import CatalogEvaluation
 from formulary.operators.matching import select_boxes
+from formulary.operators.reconcile import reconcile, stored_results
 from formulary.plans import jobs
 from formulary.schema import DIMENSIONS, QUERY_LOG_SCHEMA
 from formulary.session import fresh_subdir, shared_dir
@@ -366,21 +367,10 @@ def summation_sql_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_sql_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Run every stored summation SQL over the facts and check it against
-    the computed envelope sums.
-
-    The date's distinct facts are written once; the statements read only them.
-    """
-    from formulary.operators.reconcile import reconcile, run_stored_sql
-    from formulary.operators.sqltext import summation_sql_records as records_of
-
-    i = Inputs(spark, root)
-    path = fresh_subdir(spark, "facts_on_date")
-    fx.distinct_positions(fx.positions_on_date(i.positions, DEFAULT_REPORTING_DATE)).write.parquet(path)
-    view = path.rsplit("/", 1)[-1].replace("-", "_")
-    records = records_of(i.catalog, i.mapping, i.members, None, DEFAULT_REPORTING_DATE, view).checkpoint(eager=True)
-    stored = run_stored_sql(spark, records, spark.read.parquet(path), view)
-    ev = _evaluation(spark, root)
+    """Check every stored summation SQL against the computed envelope sums."""
+    i, ev = Inputs(spark, root), _evaluation(spark, root)
+    records = st.summation_sql_records(i.catalog, i.mapping, i.members, None, DEFAULT_REPORTING_DATE).checkpoint()
+    stored = stored_results(records, fx.facts(fx.positions_on_date(i.positions, DEFAULT_REPORTING_DATE)), i.mapping)
     computed = ev.sum_aggregates(with_groups=False).unionByName(ev.sum_aggregates(with_groups=True))
     return reconcile(stored, computed)
 
