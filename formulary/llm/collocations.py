@@ -13,6 +13,7 @@ over exactly one cycle or not at all, so all counts are exact.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -111,10 +112,20 @@ def _blocks(column: pa.Array) -> Iterator[np.ndarray]:
         yield np.concatenate(kept)
 
 
-def _counts(step: int, reached: np.ndarray):
+def _packed(array: np.ndarray) -> bytes:
+    """A mostly empty array in the form in which it is sent to tasks."""
+    return zlib.compress(array.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
+
+
+def _counts(step: int, packed: bytes):
     """Count, in one scan, every phrase whose cycle includes this step."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = _unpacked(packed)
         for batch in batches:
             for words in _blocks(batch.column(0)):
                 shorter = None
@@ -139,7 +150,7 @@ def frequent_phrases(shards: DataFrame, min_count: int) -> DataFrame:
     counts, step, last = None, 0, -1
     # Phrases that start after step ``last`` are complete after ``SHARDS`` more steps.
     while step <= last + SHARDS:
-        rows = shards.where(F.col("shard") == step % SHARDS).select("words").mapInArrow(_counts(step, reached), "phrase long, start short, n long")
+        rows = shards.where(F.col("shard") == step % SHARDS).select("words").mapInArrow(_counts(step, _packed(reached)), "phrase long, start short, n long")
         rows = rows if counts is None else rows.union(counts)
         sums = rows.groupBy("phrase").agg(F.max("start").alias("start"), F.sum("n").alias("n"))
         counts = stored(sums.where((F.col("n") >= min_count) | (F.col("start") + SHARDS - 1 > step)), "phrase_counts")
@@ -151,11 +162,12 @@ def frequent_phrases(shards: DataFrame, min_count: int) -> DataFrame:
     return counts.select("phrase", "n")
 
 
-def _spelled(first_wanted: np.ndarray, second_wanted: np.ndarray):
+def _spelled(packed_flags: bytes, more_flags: bytes):
     """Text and parts of the phrases with entries in both arrays, each once for a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, dtype=np.uint64)
+        arrays = [(_unpacked(packed).view(bool), shift) for packed, shift in ((packed_flags, SHIFT), (more_flags, SECOND_SHIFT))]
         for batch in batches:
             codes, langs = _language_codes(batch.column(0)), batch.column(0)
             for lo, hi, texts in text_slices(batch.column(1), lower=True, slice_bytes=SLICE_BYTES):
@@ -164,7 +176,7 @@ def _spelled(first_wanted: np.ndarray, second_wanted: np.ndarray):
                 for k in range(1, LONGEST):
                     phrase, whole = phrases[k]
                     at = np.flatnonzero(whole)
-                    for wanted, shift in ((first_wanted, SHIFT), (second_wanted, SECOND_SHIFT)):
+                    for wanted, shift in arrays:
                         at = at[wanted[_slot(phrase[at], shift, len(wanted))]]
                     found, first = np.unique(phrase[at], return_index=True)
                     new = ~np.isin(found, seen)
@@ -219,7 +231,7 @@ def collocations(docs: DataFrame, min_count: int = 30, most: int = 2_000, covere
     wanted = np.zeros((2, SLOTS), dtype=bool)
     for flags, shift in zip(wanted, (SHIFT, SECOND_SHIFT)):
         flags[_slots_of(counts.where(F.col("phrase").bitwiseAND(F.lit(LONGEST - 1)) > 0), shift)] = True
-    spelled = rows.mapInArrow(_spelled(*wanted), "lang string, phrase long, text string, firsts array<long>, rests array<long>, inner array<long>")
+    spelled = rows.mapInArrow(_spelled(*map(_packed, wanted)), "lang string, phrase long, text string, firsts array<long>, rests array<long>, inner array<long>")
     spelled = spelled.groupBy("phrase").agg(*(F.first(c).alias(c) for c in ("lang", "text", "firsts", "rests", "inner")))
     found = stored(spelled.join(counts, "phrase").withColumnRenamed("n", "a"), "phrases")
 
