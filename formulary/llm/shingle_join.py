@@ -1,9 +1,10 @@
 """Documents whose sets of word shingles are nearly equal, joined with signature trees.
 
-Two sets of a given Jaccard similarity must share one of their first shingles if both are sorted in
-one order; how many are looked at follows from the set's size.  With common shingles last in that
-order, hardly any others are shared by chance.  Sets that share one, directly or over others, form a
-candidate group.  This step loses no pair.
+All sets are sorted in one order, with common shingles last.  A shingle that only one of two sets has
+parts at most two pairs of neighbours there.  So sets of a given Jaccard similarity keep most pairs of
+neighbours in common, and must share one of their first; how many are looked at follows from the
+set's size.  Hardly any two other texts have such a pair by chance.  Sets that share one, directly or
+over others, form a candidate group.  This step loses no pair.
 
 A group's documents are sent once to a task, which joins them exactly.  It builds a tree whose
 leaves are the sets and whose nodes hold the OR of their bitmaps and the range of their sizes.  Two
@@ -92,12 +93,13 @@ def _summaries(words_each: int):
     return run
 
 
-def _first_shingles(words_each: int, percent: int, common: np.ndarray):
-    """The first shingles of each set, as far as similar sets must share one of them.
+def _first_pairs(words_each: int, percent: int, common: np.ndarray):
+    """The first pairs of neighbouring shingles of each set, as far as similar sets must share one.
 
-    ``common`` holds the common shingles, most common first.  Of the sets in a slice that share a
-    shingle, one stands for all in the shuffle; links from the others to it are given at once, in rows
-    without a ``shingle``.
+    With a similarity of t, two sets of which one has n shingles have all but 2 (1 - t) n of its n - 1
+    pairs in common.  ``common`` holds the common shingles, most common first.  Of the sets in a slice
+    that share a pair, one stands for all in the shuffle; links from the others to it are given at once,
+    in rows without a ``pair``.
     """
     place = np.argsort(common)
     ordered = common[place]
@@ -118,10 +120,10 @@ def _first_shingles(words_each: int, percent: int, common: np.ndarray):
                 order = np.lexsort((rank, row))
                 row, shingle = row[order], shingle[order]
                 at = np.arange(len(row)) - np.searchsorted(row, np.arange(texts.rows))[row]
-                first = at <= (n - (percent * n + 99) // 100)[row]
+                first = np.flatnonzero((at <= (2 * (100 - percent) * n // 100)[row]) & (at + 1 < n[row]))
                 own = np.empty(texts.rows, dtype=np.int64)
                 own[some] = sets
-                key, member = shingle[first], own[row[first]]
+                key, member = mix(shingle[first] * _NEXT + shingle[first + 1]), own[row[first]]
                 order = np.lexsort((member, key))
                 key, member = key[order].view(np.int64), member[order]
                 heads = np.flatnonzero(np.concatenate((np.ones(min(1, len(key)), bool), key[1:] != key[:-1])))
@@ -132,13 +134,13 @@ def _first_shingles(words_each: int, percent: int, common: np.ndarray):
                     pa.array(np.concatenate((member[heads], links[:, 0]))),
                     pa.concat_arrays([pa.nulls(len(heads), pa.int64()), pa.array(links[:, 1])]),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["shingle", "a", "b"])
+                yield pa.RecordBatch.from_arrays(columns, names=["pair", "a", "b"])
 
     return run
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link the sets of each shingle, sorted by it, to the first of them."""
+    """Link the sets of each pair of shingles, sorted by it, to the first of them."""
     last, hub = None, None
     for batch in batches:
         key, member = (column.to_numpy() for column in batch.columns)
@@ -297,9 +299,9 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     often = summary.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("n").alias("n"))
     common = often.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow().column(0).to_numpy().view(np.uint64)
 
-    firsts = stored(rows.select("text").mapInArrow(_first_shingles(shingle_words, percent, common), "shingle long, a long, b long"), "first_shingles")
-    stars = firsts.where("shingle IS NOT NULL").select("shingle", "a").repartition("shingle").sortWithinPartitions("shingle", "a").mapInArrow(_stars, "a long, b long")
-    groups = connected_components(stars.union(firsts.where("shingle IS NULL").select("a", "b"))).withColumnRenamed("node", "set_id")
+    firsts = stored(rows.select("text").mapInArrow(_first_pairs(shingle_words, percent, common), "pair long, a long, b long"), "first_pairs")
+    stars = firsts.where("pair IS NOT NULL").select("pair", "a").repartition("pair").sortWithinPartitions("pair", "a").mapInArrow(_stars, "a long, b long")
+    groups = connected_components(stars.union(firsts.where("pair IS NULL").select("a", "b"))).withColumnRenamed("node", "set_id")
     groups = groups.union(groups.select("root", "root").distinct())
 
     known = sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
