@@ -2,7 +2,7 @@
 
 Texts of a batch lie one after another in one UTF-8 buffer.  The functions here
 mark words in that buffer and hash them all at once, so that no Python object is
-made per word.  Batches are cut into slices of a few megabytes; a longer text
+made per word.  Batches are cut into slices of a megabyte; a longer text
 forms a slice of its own, so memory follows the longest text, not the batch.
 """
 
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _STEP = 0x9E3779B97F4A7C15
 _UNSTEP = pow(_STEP, -1, 1 << 64)
