@@ -33,6 +33,8 @@ SLOTS = 1 << 24
 SHIFT, SECOND_SHIFT = 2, 32
 NEVER = 255
 SLICE_BYTES = 1 << 20
+#: Entries in which a task remembers the phrases it has spelled; a phrase that lost its entry is spelled again.
+REMEMBERED = 1 << 23
 #: Words that are looked at together when a shard is scanned.
 SCAN_WORDS = 1 << 18
 
@@ -163,10 +165,10 @@ def frequent_phrases(shards: DataFrame, min_count: int) -> DataFrame:
 
 
 def _spelled(packed_flags: bytes, more_flags: bytes):
-    """Text and parts of the phrases with entries in both arrays, each once for a task."""
+    """Text and parts of the phrases with entries in both arrays, most of them once for a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, dtype=np.uint64)
+        seen = np.zeros(REMEMBERED, dtype=np.uint64)
         arrays = [(_unpacked(packed).view(bool), shift) for packed, shift in ((packed_flags, SHIFT), (more_flags, SECOND_SHIFT))]
         for batch in batches:
             codes, langs = _language_codes(batch.column(0)), batch.column(0)
@@ -178,12 +180,12 @@ def _spelled(packed_flags: bytes, more_flags: bytes):
                     at = np.flatnonzero(whole)
                     for wanted, shift in arrays:
                         at = at[wanted[_slot(phrase[at], shift, len(wanted))]]
+                    at = at[seen[_slot(phrase[at], SHIFT, REMEMBERED)] != phrase[at]]
                     found, first = np.unique(phrase[at], return_index=True)
-                    new = ~np.isin(found, seen)
-                    at = at[first[new]]
+                    at = at[first]
                     if not len(at):
                         continue
-                    seen = np.concatenate((seen, found[new]))
+                    seen[_slot(found, SHIFT, REMEMBERED)] = found
                     text = [b" ".join(raw[starts[j] : ends[j]] for j in range(i, i + k + 1)).decode() for i in at.tolist()]
                     parts = {(m, i): phrases[m][0][at + i].view(np.int64) for m in range(k) for i in range(k - m + 1)}
                     cuts = [(parts[j, 0], parts[k - j - 1, j + 1]) for j in range(k)]
