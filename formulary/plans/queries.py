@@ -18,6 +18,7 @@ from formulary.operators import comparisons as cmp
 from formulary.operators import facts as fx
 from formulary.operators import profile as pf
 from formulary.operators import resolve as rs
+from formulary.operators import returns as rt
 from formulary.operators import sqltext as st
 from formulary.operators import tokens as tk
 from formulary.operators.conditions import audit_queries
@@ -39,6 +40,13 @@ DEFAULT_PREVIOUS_DATE = dt.date(2024, 8, 31)
 DEFAULT_DRIVERS = 5
 # Days after the reporting date beyond which a fact counts as late.
 DEFAULT_LATE_DAYS = 60
+# Days after the reporting date at which a first estimate is made, and how far back a missing bank's last return may lie.
+DEFAULT_ESTIMATE_DAYS = 15
+DEFAULT_REACH_DAYS = 92
+# Dates that make up a bank's history, how many of them it must have reported, and how many usual spreads it may depart.
+DEFAULT_HISTORY_DATES = 12
+DEFAULT_LEAST_DATES = 6
+DEFAULT_SPREADS = 5
 # Catalog lines kept by the capped catalog read.
 DEFAULT_CATALOG_LIMIT = 100
 
@@ -318,6 +326,18 @@ def flash_revisions(spark: SparkSession, root: str) -> DataFrame:
     return cmp.flash_revisions(_evaluation(spark, root, None), DEFAULT_LATE_DAYS)
 
 
+def flash_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Every aggregate before all banks have reported, with the last returns of missing banks."""
+    known_at = dt.datetime.combine(DEFAULT_REPORTING_DATE, dt.time(), dt.timezone.utc) + dt.timedelta(days=DEFAULT_ESTIMATE_DAYS)
+    return rt.flash_estimates(_evaluation(spark, root), DEFAULT_REPORTING_DATE, known_at, DEFAULT_REACH_DAYS)
+
+
+def implausible_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Banks' box values that break with their own history."""
+    i = Inputs(spark, root)
+    return rt.implausible_returns(i.positions, i.mapping, DEFAULT_REPORTING_DATE, DEFAULT_HISTORY_DATES, DEFAULT_LEAST_DATES, DEFAULT_SPREADS)
+
+
 def boxes_counted_twice(spark: SparkSession, root: str) -> DataFrame:
     """Sums that hold a total and one of its parts, with the amount counted twice."""
     return cmp.boxes_counted_twice(_evaluation(spark, root))

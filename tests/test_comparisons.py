@@ -41,8 +41,8 @@ def covers(row, met, bas):
     return row[0] in (None, met) and row[1] in (None, bas)
 
 
-def box_value(box, group=None, date=D, bank=None, early_days=None):
-    banks, facts = {b for g, b in MEMBERS if g == group}, {f[0]: f for f in FACTS}.values()
+def box_value(box, group=None, date=D, bank=None, early_days=None, facts=FACTS):
+    banks, facts = {b for g, b in MEMBERS if g == group}, {f[0]: f for f in facts}.values()
     return sum(
         (Decimal(f[5]) for f in facts if f[2] == date and f[5] and any(covers(r, f[3], f[4]) for r in BOXES[box])
          and (group is None or f[1] in banks) and bank in (None, f[1]) and (early_days is None or f[6] <= early_days)), Decimal(0)
