@@ -29,6 +29,8 @@ NOTICES = (
     ("GPL-3.0", "copyleft", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "copyleft", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "copyleft", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "copyleft", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "copyleft", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
     ("AGPL-3.0", "copyleft", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("LGPL-3.0", "copyleft", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MPL-2.0", "copyleft", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -38,12 +40,21 @@ NOTICES = (
     ("CC-BY-ND-4.0", "restricted", "Licensed under CC BY-ND 4.0."),
     ("CC-BY-4.0", "permissive", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "restricted", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-SA-4.0", "copyleft", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-ND-4.0", "restricted", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "restricted", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "restricted", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    ("ISC", "permissive", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("EPL-2.0", "copyleft", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0."),
+    ("Unlicense", "public domain", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "public domain", "This work is dedicated to the public domain under CC0 1.0."),
     ("proprietary", "restricted", "All rights reserved."),
 )
-TERMS = re.compile(r"(?i)licen[sc]|copyright|rights reserved|permission is hereby|redistribut|public domain|creative commons|\bCC[ -]?(?:BY|0)")
+TERMS = re.compile(r"(?i)licen[sc]|copyright|rights reserved|permission is hereby|redistribut|public\W{1,8}domain|creative commons|\bCC[ -]?(?:BY|0)")
 WORD = re.compile(r"[^\W_]+")
-#: Best notices, by saving, that are compared word by word.
+#: Words that tell licences of one family apart.
+QUALIFIERS = {"sharealike", "noderivatives", "noncommercial", "lesser", "affero"}
+#: Best notices, by saving, that are compared word by word; further ones only until one is confirmed.
 COMPARED = 4
 #: Share of a notice's words that may be missing from the candidate.
 MAX_MISSING = 0.1
@@ -60,7 +71,7 @@ def _compared(notice: list[str], words: list[str]) -> tuple[int, int, int] | Non
     missing = [w for kind, a, b, _, _ in parts if kind != "equal" for w in notice[a:b]]
     inside = [w for kind, a, _, c, d in parts if kind != "equal" and 0 < a < len(notice) for w in words[c:d]]
     most = MAX_MISSING * len(notice)
-    if not equal or len(missing) > most or len(inside) > most or any(w.isdigit() or len(w) <= 2 for w in missing + inside):
+    if not equal or len(missing) > most or len(inside) > most or any(w.isdigit() or len(w) <= 2 or w in QUALIFIERS for w in missing + inside):
         return None
     return len(missing) + len(inside), equal[0][3], equal[-1][4] - 1
 
@@ -83,14 +94,18 @@ class NoticeRanker:
         """Licence and kind, or None if no notice is confirmed; saving; words that differ.
 
         A notice is confirmed if the candidate holds nearly all of its words in order and
-        neither side has a number or a short qualifier that the other lacks there.
+        neither side has a number or a qualifier that the other lacks there.
         """
         data, words = text.encode(), _words(text)
         alone = len(self.alone.compress(data))
         saving = [1 - len(c.compress(data)) / alone for c in self.helped]
         order = sorted(range(len(saving)), key=lambda i: -saving[i])
-        found = []
-        for i in order[:COMPARED]:
+        found, known = [], set(words)
+        for rank, i in enumerate(order):
+            if saving[i] <= 0 or found and rank >= COMPARED:
+                break
+            if len(self.distinct[i] - known) > MAX_MISSING * len(self.notices[i][2]):
+                continue
             name, kind, notice = self.notices[i]
             same = _compared(notice, words)
             if same:

@@ -10,7 +10,7 @@ repeated wording come first.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -176,16 +176,22 @@ def quality_judge(references: dict[str, tuple[np.ndarray, np.ndarray]]) -> Judge
     return lambda column: joined_slices(column, judge)
 
 
+def _by_reference(docs: DataFrame, text: str, lang: str, judged: Callable[[DataFrame, Judge], DataFrame]) -> DataFrame:
+    """``judged`` with the language references, and without them for languages that have none."""
+    listed = F.col(lang).isNull() | F.col(lang).isin(*COMMON_WORDS)
+    return judged(docs.where(listed), quality_judge(language_references(docs, text, lang))).union(judged(docs.where(~listed), quality_judge({})))
+
+
 def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """One row per document with base counts, distances and the verdict ``kept``.
 
     NULL and empty texts have no words and fail the base rules.  Repeated rows are
-    judged one by one.  Without references (no document in a known language) only
-    the base rules apply.
+    judged one by one.  Documents in a language outside ``COMMON_WORDS`` meet only the base
+    rules, as do all where no document is in one of these.
     """
-    return report(docs, quality_judge(language_references(docs, text, lang)), FIELDS, doc_id, text)
+    return _by_reference(docs, text, lang, lambda part, judge: report(part, judge, FIELDS, doc_id, text))
 
 
 def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """The documents, with all their columns, whose verdict is ``kept``."""
-    return keep_rows(docs, quality_judge(language_references(docs, text, lang)), "kept", text)
+    return _by_reference(docs, text, lang, lambda part, judge: keep_rows(part, judge, "kept", text))

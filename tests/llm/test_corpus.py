@@ -47,6 +47,15 @@ def test_quality_counts_and_verdict(spark, odd, none):
     assert quality_rules.keep_good(none).columns == none.columns
 
 
+def test_languages_without_reference_meet_only_the_base_rules(spark, none):
+    russian = " ".join("".join(RNG.choices("абвгдежзиклмнопрст", k=6)) for _ in range(300))
+    docs = spark.createDataFrame([(i, prose(400), "en", "") for i in range(30)] + [(50, russian, "ru", ""), (51, russian, "en", ""), (52, "да нет " * 90, "ru", "")], SCHEMA)
+    kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(docs).collect()}
+    assert len(kept) == 33 and (kept[50], kept[51], kept[52]) == (True, False, False)
+    assert {r.doc_id for r in quality_rules.keep_good(docs).collect()} == {i for i, good in kept.items() if good}
+    assert quality_rules.judge_quality(none).count() == 0
+
+
 def test_fingerprints_within_four_bits_are_linked(spark):
     values = [RNG.getrandbits(64) for _ in range(200)]
     for v in values[:60]:
@@ -118,6 +127,14 @@ def test_notices_differ_by_a_word(spark, odd):
     assert licences.scan_licences(odd).count() == 0
 
 
+def test_qualifiers_tell_licences_of_a_family_apart():
+    ranker = licences.NoticeRanker()
+    named = "This work is licensed under a Creative Commons {} 4.0 International License."
+    assert ranker.best(named.format("Attribution-ShareAlike"))[0] == "CC-BY-SA-4.0"
+    assert ranker.best(named.format("Attribution-NoDerivatives"))[0] == "CC-BY-ND-4.0"
+    assert licences.NoticeRanker(tuple(n for n in licences.NOTICES if "-SA-" not in n[0])).best(named.format("Attribution-ShareAlike"))[0] is None
+
+
 def test_every_notice_confirms_itself_on_one_line_and_wrapped(spark):
     docs = []
     for i, (_, _, text) in enumerate(licences.NOTICES):
