@@ -29,7 +29,7 @@ from formulary.llm.words import mix
 SPACE = "▁"
 SAMPLES = 2
 #: Characters of text that are worked on together.
-SLICE_CHARS = 2 << 20
+SLICE_CHARS = 1 << 19
 #: The logarithm of the noise spans less than this, so a group of segmentations that is less likely by more cannot come first.
 NOISE_SPAN = 42.0
 
