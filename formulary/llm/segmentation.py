@@ -8,7 +8,8 @@ these values, reaches the k best paths directly.  Every path it takes off the qu
 behind the alternatives at each of its steps, with values that may not exceed its own.
 
 A piece never holds a space except at its start, so the lattice of a text is the chain of the
-lattices of its words; these are made once per distinct word.
+lattices of its words.  These are made once per distinct word and kept from one slice of
+texts to the next, since common words return in all of them.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SPACE = "▁"
 SAMPLES = 2
 #: Characters of text that are worked on together.
 SLICE_CHARS = 1 << 19
+#: Nodes of kept lattices beyond which a process starts anew, so that they stay below some 30 MB.
+KEPT_NODES = 1 << 19
 #: The logarithm of the noise spans less than this, so a group of segmentations that is less likely by more cannot come first.
 NOISE_SPAN = 42.0
 
@@ -141,7 +144,40 @@ def lattices_of(pieces: Pieces, words: list[str]) -> Lattices:
     total = np.concatenate(([0.0], np.cumsum(chance)))
     upto = node + (total[1:] - total[node_edge[node]])
     upto[node_edge[1:] - 1] = np.arange(1, len(chars) + 1)
-    return Lattices(first, node_edge, to, piece, chance, upto)
+    return Lattices(first, node_edge.astype(np.int32), to.astype(np.int32), piece.astype(np.int32), chance, upto)
+
+
+class WordLattices:
+    """The lattices of all words met so far, found by word."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces, self.first, self.lattices = pieces, {}, None
+
+    def starts(self, words: list[str]) -> np.ndarray:
+        """The first node of each word; lattices that are missing are added."""
+        if self.lattices is not None and len(self.lattices.node_edge) > KEPT_NODES:
+            self.first, self.lattices = {}, None
+        new = list(set(words).difference(self.first))
+        if new or self.lattices is None:
+            made = lattices_of(self.pieces, [SPACE + w for w in new])
+            if self.lattices is not None:
+                made = _joined(self.lattices, made)
+            self.first.update(zip(new, made.first.tolist()))
+            self.lattices = made
+        return np.fromiter(map(self.first.__getitem__, words), dtype=np.int32, count=len(words))
+
+
+def _joined(kept: Lattices, new: Lattices) -> Lattices:
+    """Both sets of lattices in one, with ``first`` for the new words only."""
+    nodes, edges = len(kept.node_edge) - 1, len(kept.to)
+    return Lattices(
+        new.first + nodes,
+        np.concatenate((kept.node_edge[:-1], new.node_edge + edges), dtype=np.int32),
+        np.concatenate((kept.to, np.where(new.to < 0, -1, new.to + nodes)), dtype=np.int32),
+        np.concatenate((kept.piece, new.piece)),
+        np.concatenate((kept.chance, new.chance)),
+        np.concatenate((kept.upto, new.upto + nodes)),
+    )
 
 
 def _uniform(keys: np.ndarray) -> np.ndarray:
@@ -214,7 +250,7 @@ class _Search:
         """Take the best group; choose its edge.  Returns its value, path, step and the edge."""
         node_edge, chance = lattices.node_edge, lattices.chance
         value, number, step, taken, before = heapq.heappop(self.queue)
-        node = int(np.searchsorted(node_edge, taken[0], side="right")) - 1
+        node = int(np.searchsorted(node_edge, np.int32(taken[0]), side="right")) - 1
         free = [e for e in range(node_edge[node], node_edge[node + 1]) if e not in taken]
         sums = np.cumsum(chance[free])
         noise = _uniform(np.array([self.key, self.key + 1], dtype=np.uint64) + np.uint64((len(self.paths) << 32) + 7))
@@ -230,16 +266,12 @@ def _below(most: float, log_mass: np.ndarray | float, noise: np.ndarray | float)
     return -np.logaddexp(-most, np.log(-np.log(noise)) - log_mass)
 
 
-def sample_texts(model: Pieces, texts: list[str], seeds: np.ndarray, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
+def sample_texts(known: WordLattices, texts: list[str], seeds: np.ndarray, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text up to ``samples`` distinct segmentations: pieces, log-probability, log of the inclusion chance."""
     split = [t.split(" ") if t else [] for t in texts]
-    words = list(chain.from_iterable(split))
-    distinct = dict.fromkeys(words)
-    index = dict(zip(distinct, range(len(distinct))))
-    lattices = lattices_of(model, [SPACE + w for w in distinct])
-    numbers = np.fromiter(map(index.__getitem__, words), dtype=np.int64, count=len(words))
-    nodes = np.split(lattices.first[numbers], np.cumsum([len(w) for w in split])[:-1])
-    del split, words, distinct, index, numbers
+    nodes = np.split(known.starts(list(chain.from_iterable(split))), np.cumsum([len(w) for w in split])[:-1])
+    lattices, model = known.lattices, known.pieces
+    del split
     keys = mix(seeds.astype(np.uint64))
     searches = [_Search(k) for k in keys.tolist()]
     # The first path of each text starts at its first word; later ones where they leave another path.
@@ -300,16 +332,16 @@ def encode_samples(docs: DataFrame, model_file: str, samples: int = SAMPLES, see
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Pieces(model_file)
+        known = WordLattices(Pieces(model_file))
         for batch in batches:
             lo = 0
             sizes = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in batch.column(1)])
             while lo < batch.num_rows:
                 hi = max(lo + 1, int(np.searchsorted(sizes, (sizes[lo - 1] if lo else 0) + SLICE_CHARS, side="right")))
                 texts = [t or "" for t in batch.column(1).slice(lo, hi - lo).to_pylist()]
-                found = sample_texts(model, texts, batch.column(2).slice(lo, hi - lo).to_numpy(), samples)
+                found = sample_texts(known, texts, batch.column(2).slice(lo, hi - lo).to_numpy(), samples)
                 at, number, pieces, chances, inclusions = zip(*((i, k, *s) for i, own in enumerate(found) for k, s in enumerate(own)))
-                restored = [t == texts[i] for i, t in zip(at, decoded(model.raw, pieces))]
+                restored = [t == texts[i] for i, t in zip(at, decoded(known.pieces.raw, pieces))]
                 at = np.array(at) + lo
                 ends = np.concatenate(([0], np.cumsum([len(p) for p in pieces]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(

@@ -171,7 +171,7 @@ def test_slots_are_a_permutation_and_shards_read_back(spark, odd, scratch):
 
 
 def test_segmentations_are_distinct_and_drawn_by_probability(odd):
-    model = segmentation.Pieces(order.tokenizer_file("piece_bpe_32k.model"))
+    model = segmentation.WordLattices(segmentation.Pieces(order.tokenizer_file("piece_bpe_32k.model")))
     every = segmentation.sample_texts(model, ["the at"], np.array([1]), 1000)[0]
     chance = {tuple(p): math.exp(log) for p, log, _ in every}
     assert len(chance) == len(every) and abs(sum(chance.values()) - 1) < 1e-9
