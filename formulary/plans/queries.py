@@ -25,6 +25,7 @@ from formulary.operators.conditions import audit_queries
 from formulary.operators.evaluate import CatalogEvaluation
 from formulary.operators.matching import select_boxes
 from formulary.operators.reconcile import reconcile, stored_results
+from formulary.operators.replies import reply_statements
 from formulary.plans import jobs
 from formulary.schema import DIMENSIONS, QUERY_LOG_SCHEMA
 from formulary.session import fresh_subdir, shared_dir
@@ -436,3 +437,10 @@ def streaming_catalog_values(spark: SparkSession, root: str) -> DataFrame:
                              f"{base}/facts", f"{base}/results", f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/results").select(*jobs.RESULT_COLUMNS)
+
+
+def model_reply_statements(spark: SparkSession, root: str) -> DataFrame:
+    """The statement that a language model wrote for each aggregate it was asked for, or why there is none."""
+    i = Inputs(spark, root)
+    shared_dir(spark)
+    return reply_statements(i.replies, i.catalog, i.mapping)

@@ -1,4 +1,4 @@
-"""Read the five input tables with their declared schemas.
+"""Read the input tables with their declared schemas.
 
 Tables are Parquet folders or files named after the table below a root
 path.  Reading with the declared schema (never inferred) keeps types stable
@@ -54,3 +54,7 @@ class Inputs:
     @property
     def query_log(self) -> DataFrame:
         return read_table(self.spark, self.root, "query_log")
+
+    @property
+    def replies(self) -> DataFrame:
+        return read_table(self.spark, self.root, "model_replies")
