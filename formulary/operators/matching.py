@@ -7,9 +7,8 @@ Box selection
     totals, grand totals per form).  Each fact is expanded once per mask
     that fits inside its own non-NULL dimensions, keyed by the mask and the
     fact's values on it, and equi-joined to the mapping rows keyed the same
-    way.  The mapping side is broadcast after a size check, so the large
-    side never shuffles, and the cost is facts x fitting masks, not
-    facts x boxes.  A box with several rows counts a fact once: a match is
+    way.  Adaptive execution broadcasts the mapping side while it is small,
+    and the cost is facts x fitting masks, not facts x boxes.  A box with several rows counts a fact once: a match is
     kept only from the first of the box's rows that selects the fact.
 
 Envelope selection
@@ -97,11 +96,6 @@ def bank_group_lists(members: DataFrame) -> DataFrame:
     )
 
 
-def with_bank_groups(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Attach the groups of each row's bank (NULL for banks in no group)."""
-    return rows.join(bank_group_lists(members), "bank", "left")
-
-
 def _unpivot(df: DataFrame, key: str, value: str, *keep: str) -> DataFrame:
     """One row per (kept columns, dimension index, value of that dimension)."""
     args = ", ".join(f"{i}, {d}" for i, d in enumerate(DIMENSIONS))
@@ -216,16 +210,3 @@ def open_envelope_pairs(rows: DataFrame, open_env: DataFrame) -> DataFrame:
     per date and bank.
     """
     return rows.crossJoin(open_env).where(_bank_ok()).select(*rows.columns, "aggregate_name")
-
-
-def select_envelopes(rows: DataFrame, envelopes: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Pair each row (fact or cell) with every envelope that selects it.
-
-    ``rows`` carries the 18 dimensions, ``bank`` and ``bank_groups_of_bank``
-    (see :func:`with_bank_groups`).  ``envelopes`` has ``aggregate_name``,
-    ``bank_groups`` (empty for none) and the 18 envelope arrays.  When an
-    aggregate names bank groups, the row's bank must be in one of them.
-    Result: the columns of ``rows`` plus ``aggregate_name``.
-    """
-    with_key, open_env = split_envelopes(envelopes, mapping)
-    return keyed_envelope_pairs(rows, with_key).unionByName(open_envelope_pairs(rows, open_env))

@@ -15,7 +15,6 @@ from formulary.functions import equations as eq
 from formulary.operators.profile import latest_lines, profile_equations
 from formulary.schema import DIMENSIONS
 
-STATUSES = ("empty", "flow", "unsupported", "unmapped", "partial", "ok")
 MAPPING_KEY_COLUMNS = ("box_code", "table_code", "row_code", "column_code", *DIMENSIONS)
 
 
