@@ -19,3 +19,14 @@ def test_each_fact_meets_a_box_once_and_expanded_facts_are_not_shuffled(spark):
     assert "SortMergeJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
     got = sorted((r.id, r.box_code) for r in pairs.collect())
     assert got == [(1, "A"), (1, "ALL"), (1, "B"), (2, "A"), (2, "ALL"), (3, "ALL"), (3, "B"), (4, "ALL")]
+
+
+def test_matching_runs_in_compiled_code_and_tells_equal_values_of_two_dimensions_apart(spark):
+    boxes = [("A", dims(met="x", cud="y")), ("A", dims(bas="z")), ("B", dims(met="y", cud="x")), ("C", dims(met="x", cud="x"))]
+    mapping = spark.createDataFrame([(b, "T", "R", "C", *d, None) for b, d in boxes], BOX_MAPPING_SCHEMA)
+    facts = [(1, dims(met="x", cud="y", bas="z")), (2, dims(met="y", cud="x")), (3, dims(met="x", cud="x", mpt="x")), (4, dims(cud="x"))]
+    rows = spark.createDataFrame([(i, *d) for i, d in facts], "id int, " + ", ".join(f"{d} string" for d in DIMENSIONS))
+    pairs = select_boxes(rows, mapping).select("id", "box_code")
+    # Functions with a lambda are interpreted for each pair, and keep the joins around them from being compiled.
+    assert "lambda" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, pairs.collect())) == [(1, "A"), (2, "B"), (3, "C")]
