@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from formulary.operators.matching import select_boxes
+from formulary.operators.matching import envelope_points, envelope_totals, select_boxes
 from formulary.schema import BOX_MAPPING_SCHEMA, DIMENSIONS
 
 
@@ -30,3 +30,14 @@ def test_matching_runs_in_compiled_code_and_tells_equal_values_of_two_dimensions
     # Functions with a lambda are interpreted for each pair, and keep the joins around them from being compiled.
     assert "lambda" not in pairs._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, pairs.collect())) == [(1, "A"), (2, "B"), (3, "C")]
+
+
+def test_envelopes_are_compared_with_values_and_not_with_every_date_and_bank(spark):
+    columns = "reporting_date int, bank_groups_of_bank array<string>, cell_total int, " + ", ".join(f"{d} string" for d in DIMENSIONS)
+    cells = [(day, [group], 1, *dims(met="m", bas=value, cud="other")) for day in range(5) for group in "PQ" for value in "ab"]
+    cells = spark.createDataFrame(cells, columns)
+    masks = spark.createDataFrame([(0b101,), (0b1,), (0b1000,)], "_mask int")
+    totals, points = envelope_totals(cells, masks), envelope_points(cells, masks)
+    assert (totals.count(), points.count()) == (30, 3)
+    found = totals.join(points, ["_digest", "_second"]).groupBy("_mask", "bas").agg({"cell_total": "sum"}).collect()
+    assert sorted((r._mask, r.bas or "", r[2]) for r in found) == [(1, "", 20), (5, "a", 10), (5, "b", 10)]
