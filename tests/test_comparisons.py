@@ -164,3 +164,11 @@ def test_nested_groups_by_bank_group(spark, tables):
     got = {(r.aggregate_name, r.bank_group): r.aggregate_result for r in CatalogEvaluation(catalog, *tables[1:], [D]).nested_group_values_by_bank_group().collect()}
     # G1 holds K1 and K2, G2 holds K2 and K3: A1 is 14.75 and 4.25, AT within G1 likewise; B1 is 3 and 0.
     assert got == {("N1", "G1"): -59.0, ("N1", "G2"): -17.0, ("N2", "G1"): 14.75, ("N2", "G2"): -8.5}
+
+
+def test_every_batch_of_dates_folds_factors_that_were_made_once(tables):
+    ev = CatalogEvaluation(*tables)
+    factors = ev.factors
+    assert ev.for_dates([D]).factors is factors
+    plan = factors._jdf.queryExecution().executedPlan().toString()
+    assert "Scan ExistingRDD" in plan and "Generate" not in plan
