@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
+from formulary.operators import matching
+from formulary.operators.evaluate import CatalogEvaluation
 from formulary.operators.matching import envelope_points, envelope_totals, select_boxes
 from formulary.schema import BOX_MAPPING_SCHEMA, DIMENSIONS
 
@@ -41,3 +46,32 @@ def test_envelopes_are_compared_with_values_and_not_with_every_date_and_bank(spa
     assert (totals.count(), points.count()) == (30, 3)
     found = totals.join(points, ["_digest", "_second"]).groupBy("_mask", "bas").agg({"cell_total": "sum"}).collect()
     assert sorted((r._mask, r.bas or "", r[2]) for r in found) == [(1, "", 20), (5, "a", 10), (5, "b", 10)]
+
+
+def test_envelope_sums_are_the_same_whether_combinations_are_listed_or_not(spark, monkeypatch):
+    columns = "bank string, reporting_date date, position_id long, position decimal(18,2), received_at timestamp, " + ", ".join(f"{d} string" for d in DIMENSIONS)
+    now = dt.datetime(2024, 1, 31)
+    facts = [("P", "m", "a", 1), ("Q", "m", "a", 2), ("P", "m", "b", 4), ("P", "m", "c", 8), ("P", None, "a", 16), ("R", "n", "b", 32)]
+    positions = spark.createDataFrame([(bank, now.date(), i, Decimal(v), now, *dims(met=met, bas=bas)) for i, (bank, met, bas, v) in enumerate(facts)], columns)
+    boxes = [("AAA01A", dims(met="m", bas="a")), ("AAA02A", dims(met="m", bas="b")), ("AAA03A", dims(met="n")), ("AAA04A", dims())]
+    mapping = spark.createDataFrame([(b, "T", "R", "C", *d, None) for b, d in boxes], BOX_MAPPING_SCHEMA)
+    members = spark.createDataFrame([("G", "P"), ("H", "Q"), ("H", "P")], "bank_group string, bank string")
+    envelopes = [("both", [], ["m"], ["a", "b"]), ("same", [], ["m"], ["a", "b"]), ("group", ["G", "H"], ["m"], ["a"]), ("wide", [], ["m", "n"], None), ("open", ["G"], None, None)]
+    envelopes = spark.createDataFrame([(n, g, *dims(met=met, bas=bas)) for n, g, met, bas in envelopes], "aggregate_name string, bank_groups array<string>, " + ", ".join(f"{d} array<string>" for d in DIMENSIONS))
+    expected = {"both": 7, "same": 7, "group": 3, "wide": 47, "open": 29}
+    for most in (1 << 13, 1):
+        monkeypatch.setattr(matching, "LISTED_COMBINATIONS", most)
+        ev = CatalogEvaluation(None, mapping, members, positions)
+        ev.envelopes = envelopes
+        assert {r.aggregate_name: int(r.envelope_result) for r in ev.envelope_sums.collect()} == expected
+        assert (ev.long_envelopes is None) == (most > 1)
+
+
+def test_totals_that_no_envelope_asks_for_are_not_made(spark):
+    columns = "reporting_date int, bank_groups_of_bank array<string>, cell_total int, " + ", ".join(f"{d} string" for d in DIMENSIONS)
+    cells = spark.createDataFrame([(1, None, 1, *dims(met="m", bas=f"b{i}")) for i in range(50)], columns)
+    asked = spark.createDataFrame([("E", dims(met=["m"], bas=["b1", "b2", "other"]))], "envelope string, d array<array<string>>")
+    asked = asked.select("envelope", *[F.col("d")[i].alias(d) for i, d in enumerate(DIMENSIONS)])
+    points = matching.combination_points(matching.envelope_combinations(asked)).localCheckpoint()
+    assert points.count() == 3
+    assert matching.combination_totals(cells, points).count() == 2
