@@ -75,3 +75,10 @@ def test_totals_that_no_envelope_asks_for_are_not_made(spark):
     points = matching.combination_points(matching.envelope_combinations(asked)).localCheckpoint()
     assert points.count() == 3
     assert matching.combination_totals(cells, points).count() == 2
+
+
+def test_broadest_rows_leave_out_rows_within_another(spark):
+    boxes = [("A", dims(met="m", bas="a")), ("B", dims(met="m")), ("C", dims(met="m")), ("D", dims(bas="b", cud="c")), ("E", dims(bas="a", cud="c"))]
+    mapping = spark.createDataFrame([(b, "T", "R", "C", *d, None) for b, d in boxes], BOX_MAPPING_SCHEMA)
+    kept = matching.broadest_rows(mapping).select("met", "bas", "cud").collect()
+    assert sorted(map(str, map(tuple, kept))) == ["('m', None, None)", "(None, 'a', 'c')", "(None, 'b', 'c')"]
